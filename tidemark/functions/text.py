@@ -29,3 +29,18 @@ def java_split(text: Column, pattern: str) -> Column:
 def lines(text: Column) -> Column:
     """Split a text into its lines on the newline character."""
     return F.split(text, "\n")
+
+
+def java_split_literal(text: Column, sep: str) -> Column:
+    """:func:`java_split` for a one-character literal separator, without a
+    per-token fold: trailing separators are stripped first, so Spark's
+    ``split`` yields exactly Java's tokens."""
+    import re
+
+    quoted = re.escape(sep)
+    stripped = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    return (
+        F.when(text == "", F.array(F.lit("")))
+        .when(stripped == "", F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, quoted))
+    )
