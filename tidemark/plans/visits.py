@@ -51,12 +51,14 @@ def category_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-HOT_ORDER = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+def hot_order():
+    """Clicks, then orders, then payments descending; ties by category id."""
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
 def hot_categories_report(visits: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` categories with most clicks, then orders, then payments."""
-    return top_k(category_counts(visits), HOT_ORDER, n).select(
+    return top_k(category_counts(visits), hot_order(), n).select(
         "category_id", "click_count", "order_count", "pay_count", "rank"
     )
 
