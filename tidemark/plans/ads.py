@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.lookup import bounded_broadcast, one_row_per_key
 from tidemark.operators.ranking import top_n_per_group
-from tidemark.session import use_utc
+from tidemark.session import run_folder, use_utc
 from tidemark.sources.tables import load_table
-from tidemark.sources.topic import decode_ad_clicks, decode_orders, landed_once
+from tidemark.sources.topic import decode_ad_clicks, decode_orders, landed_once, write_topic
 
 AD_TOPIC = "ad-clicks"
 ORDER_TOPIC = "orders"
@@ -194,7 +194,19 @@ def run_ad_blacklist_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ad_click_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ad_click_trend_report(ad_clicks(_records(spark, tables_dir)))
+    """Trend points; each window's points are also exported as one JSON
+    array in time order."""
+    trend = ad_click_trend_report(ad_clicks(_records(spark, tables_dir)))
+    trend_points_json(trend).write.mode("overwrite").json(run_folder(spark, "ad_click_trend"))
+    return trend
+
+
+def run_ad_counts_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily clicks per ad published as keyed JSON records, read back."""
+    path = run_folder(spark, "ad_counts_topic")
+    write_topic(ad_daily_records(ad_clicks(_records(spark, tables_dir))), "ad-daily-counts", landed_path=path)
+    back = spark.read.parquet(path)
+    return back.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def run_ad_clicks_city_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,3 +329,9 @@ SELECT "partition", "offset", CAST(json_extract(v, '$.orderId') AS BIGINT) AS or
        "timestamp" AS broker_time
 FROM ok
 """
+
+ORDER_PARTITION_COMMIT_SQL = f"""
+WITH o AS ({TOPIC_ORDER_DECODE_SQL})
+SELECT order_id, user_id, amount, order_time, strftime(order_time, '%Y-%m-%d') AS dt, strftime(order_time, '%H') AS hour
+FROM o WHERE order_time IS NOT NULL
+"""

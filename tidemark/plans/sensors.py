@@ -790,3 +790,11 @@ FROM t WHERE NOT late GROUP BY sensor_id, ws
 LATE_ROWS_SQL = _MARKED + """
 SELECT seq, sensor_id, ts, vc, make_timestamp(ws * 1000000) AS window_start FROM t WHERE late
 """
+
+READINGS_PER_SENSOR_SQL = """
+SELECT sensor_id, CAST(COUNT(*) AS BIGINT) AS readings FROM sensor_readings GROUP BY 1
+"""
+
+HOURLY_FOLDERS_SQL = """
+SELECT seq, sensor_id, ts, vc, strftime(make_timestamp(ts * 1000000), '%Y-%m-%d--%H') AS bucket FROM sensor_readings
+"""

@@ -137,3 +137,16 @@ def decode_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantine = tagged.where(~F.col("_ok")).drop("_doc", "_ok")
     return orders, quarantine
+
+
+def write_topic(records: DataFrame, topic: str, servers: str | None = None, landed_path: str | None = None) -> None:
+    """Write ``key``/``value`` records (text or binary) to ``topic``: through
+    the broker connector when ``servers`` is given, else as landed envelope
+    files with the same columns a topic read returns."""
+    out = records.select(
+        F.lit(topic).alias("topic"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+    if servers:
+        out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    else:
+        out.write.mode("append").parquet(landed_path)
