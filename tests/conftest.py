@@ -8,7 +8,7 @@ from tidemark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app="tidemark-tests")
+    session = build_session("local[*]", shuffle_partitions=8, app="tidemark-tests")
     if session.sparkContext.getCheckpointDir() is None and not session.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     ):
