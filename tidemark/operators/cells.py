@@ -89,3 +89,22 @@ def delete_all(cells: DataFrame, targets: DataFrame) -> DataFrame:
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Add puts as new versions."""
     return cells.unionByName(puts.select(*COLUMNS))
+
+
+def create_cell_table(spark, name: str, families: Sequence[str], location: str) -> None:
+    """A cell table partitioned by family; at least one family is required."""
+    if not families:
+        raise ValueError("a cell table needs at least one family")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} (row_key STRING, qualifier STRING, version BIGINT, value STRING, family STRING) "
+        f"USING parquet PARTITIONED BY (family) LOCATION '{location}'"
+    )
+
+
+def cell_table_exists(spark, name: str) -> bool:
+    return spark.catalog.tableExists(name)
+
+
+def drop_cell_table(spark, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import java_split_literal, lines
-from tidemark.operators.running import running
-from tidemark.session import cut_lineage, run_folder, use_utc
+from tidemark.operators.relational import with_position
+from tidemark.session import run_folder, use_utc
 from tidemark.sources.logs import parse_access_log, parse_flow_log, request_times
 from tidemark.sources.tables import load_table
 
@@ -82,28 +82,13 @@ def write_shards(by_prefix: DataFrame, path: str, shards: int = OTHER_SHARD + 1)
 
 
 def traffic_ranking_report(flow_lines: DataFrame, parts: int | None = None) -> DataFrame:
-    """Raw traffic rows numbered by total descending, then upload ascending.
-
-    The global order is a range-partitioned sort; positions are a running
-    count whose sub-ranges are the sorted partitions, so no task ever holds
-    more than one partition.  The sorted partitions are checkpointed so the
-    numbering and the partition totals see the same layout.
-    """
+    """Raw traffic rows numbered by total descending, then upload ascending
+    (then phone).  The global order is a range-partitioned sort with
+    per-partition offsets (:func:`tidemark.operators.relational.with_position`),
+    never a single-partition window."""
     rows = parse_flow_log(flow_lines).select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
-    spark = flow_lines.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.desc("total"), F.asc("up"), F.asc("phone"), F.asc("_tie")]
-    ranged = (
-        rows.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    ranged = cut_lineage(ranged).withColumn("_neg_total", -F.col("total"))
-    numbered = running(
-        ranged, [], ["_neg_total", "up", "phone", "_tie"], {"position": ("sum", F.lit(1))}, F.col("_part")
-    )
-    return numbered.select(F.col("position").cast("bigint").alias("position"), "phone", "up", "down", "total")
+    ranked = with_position(rows, [F.desc("total"), F.asc("up"), F.asc("phone")], "position", parts)
+    return ranked.select("position", "phone", "up", "down", "total")
 
 
 def word_count_report(docs: DataFrame, col: str = "text") -> DataFrame:
