@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.patterns import url_token
 from tidemark.functions.text import java_split_literal, lines
 from tidemark.operators.relational import with_position
 from tidemark.session import run_folder, use_utc
@@ -99,6 +100,20 @@ def word_count_report(docs: DataFrame, col: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
+def referrer_search_terms_report(log_lines: DataFrame, site: str = "searchco", param: str = "wd") -> DataFrame:
+    """Search terms that brought visitors from the search site: the first
+    part of the ``param`` query parameter of each valid line's referrer,
+    counted per term."""
+    parsed = parse_access_log(log_lines)[0].where(F.col("referrer").contains(site))
+    term = url_token(F.col("referrer"), param, "{}")
+    return (
+        parsed.select(term.alias("term"))
+        .where(F.col("term").isNotNull() & (F.col("term") != ""))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("searches"))
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -111,6 +126,10 @@ def run_access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_access_log(_access(spark, tables_dir))[0]
 
 
+def run_referrer_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return referrer_search_terms_report(_access(spark, tables_dir))
+
+
 def run_log_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_hits_report(_access(spark, tables_dir))
 
@@ -201,3 +220,10 @@ w AS (
   FROM l)
 SELECT word, CAST(COUNT(*) AS BIGINT) AS word_count FROM w GROUP BY 1
 """
+
+REFERRER_SEARCH_TERMS_SQL = f"""
+WITH p AS ({ACCESS_LOG_PARSE_SQL}),
+t AS (SELECT split_part(regexp_extract(split_part(referrer, '#', 1), '[?&]wd=([^&]*)', 1), ',', 1) AS term
+      FROM p WHERE contains(referrer, 'searchco'))
+SELECT term, CAST(COUNT(*) AS BIGINT) AS searches FROM t WHERE term <> '' GROUP BY 1
+"""

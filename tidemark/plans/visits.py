@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.json import encode_tagged
 from tidemark.functions.lists import ids_or_skip
 from tidemark.functions.remarks import share_remark
+from tidemark.functions.udfs import split_words
 from tidemark.operators.lookup import bounded_broadcast, lookup, one_row_per_key
 from tidemark.operators.ranking import top_k, top_n_per_group
 from tidemark.operators.sequence import adjacent_pairs
@@ -188,6 +190,42 @@ def visit_sample_report(visits: DataFrame, fraction: float = 0.1, seed: int = 7)
     return visits.select(*RAW_VISIT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+ACTION_FIELDS = {
+    "click": ["session_id", "action_time", "click_category_id", "click_product_id"],
+    "order": ["session_id", "action_time", "order_category_ids", "order_product_ids"],
+    "pay": ["session_id", "action_time", "pay_category_ids", "pay_product_ids"],
+    "search": ["session_id", "action_time", "search_keyword"],
+    "none": ["session_id", "action_time"],
+}
+
+
+def action_type():
+    """A visit row's action: click, else order, else pay, else search."""
+    return (
+        F.when(F.col("click_category_id") != NO_ID, F.lit("click"))
+        .when(F.col("order_category_ids") != NULL_TEXT, F.lit("order"))
+        .when(F.col("pay_category_ids") != NULL_TEXT, F.lit("pay"))
+        .when(F.col("search_keyword") != NULL_TEXT, F.lit("search"))
+        .otherwise(F.lit("none"))
+    )
+
+
+def visit_action_json_report(visits: DataFrame) -> DataFrame:
+    """Each visit row as a JSON object with a ``type`` property and only the
+    fields of that action type."""
+    return visits.select(
+        "session_id", "action_time", encode_tagged(action_type(), ACTION_FIELDS).alias("json")
+    )
+
+
+def product_name_words_report(products: DataFrame) -> DataFrame:
+    """Words of every product name with their length (code points); a product
+    without a name keeps one row of NULLs."""
+    return split_words(products.select("product_id", "product_name"), "product_name").select(
+        "product_id", "word", F.col("length").cast("int").alias("length")
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -227,6 +265,14 @@ def run_visit_city_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_city_lookup_report(_visits(spark, tables_dir), load_table(spark, tables_dir, "cities"))
 
 
+def run_visit_action_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visit_action_json_report(_visits(spark, tables_dir))
+
+
+def run_product_name_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_name_words_report(load_table(spark, tables_dir, "products"))
+
+
 def run_visit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_sample_report(_visits(spark, tables_dir))
 
@@ -327,3 +373,30 @@ VISIT_CITY_LOOKUP_SQL = """
 SELECT v.session_id, v.action_time, v.city_id, c.city_name, c.area
 FROM visit_actions v LEFT JOIN cities c ON v.city_id = c.city_id
 """
+
+VISIT_ACTION_JSON_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN click_category_id <> -1 THEN 'click' WHEN order_category_ids <> 'null' THEN 'order'
+                 WHEN pay_category_ids <> 'null' THEN 'pay' WHEN search_keyword <> 'null' THEN 'search'
+                 ELSE 'none' END AS kind
+  FROM visit_actions)
+SELECT session_id, action_time,
+       CAST(CASE kind
+         WHEN 'click' THEN json_object('type', kind, 'session_id', session_id, 'action_time', action_time,
+                                       'click_category_id', click_category_id, 'click_product_id', click_product_id)
+         WHEN 'order' THEN json_object('type', kind, 'session_id', session_id, 'action_time', action_time,
+                                       'order_category_ids', order_category_ids, 'order_product_ids', order_product_ids)
+         WHEN 'pay' THEN json_object('type', kind, 'session_id', session_id, 'action_time', action_time,
+                                     'pay_category_ids', pay_category_ids, 'pay_product_ids', pay_product_ids)
+         WHEN 'search' THEN json_object('type', kind, 'session_id', session_id, 'action_time', action_time,
+                                        'search_keyword', search_keyword)
+         ELSE json_object('type', kind, 'session_id', session_id, 'action_time', action_time) END AS VARCHAR) AS json
+FROM t
+"""
+
+PRODUCT_NAME_WORDS_SQL = """
+SELECT product_id, w AS word, CAST(length(w) AS INTEGER) AS length
+FROM products, unnest(string_split(product_name, ' ')) u(w)
+UNION ALL
+SELECT product_id, NULL, NULL FROM products WHERE product_name IS NULL
+"""
