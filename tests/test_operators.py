@@ -111,3 +111,16 @@ def test_merge_updates_every_duplicate_target(spark):
     source = spark.createDataFrame([("a", None), ("c", 9)], "name string, age int")
     got = sorted(tuple(r) for r in merge_by_key(target, source, "name", ["age"]).collect())
     assert got == [("a", None, "x"), ("a", None, "y"), ("b", 3, "z"), ("c", 9, None)]
+
+
+def test_range_lookup_edges(spark):
+    from tidemark.operators.joins import range_lookup
+
+    ranges = spark.createDataFrame(
+        [(_ts(100), _ts(3 * 86_400), 1), (_ts(3 * 86_400), None, 2)], "valid_from timestamp, valid_to timestamp, th int"
+    )
+    # facts: before the first range, on a boundary, spanning days, in the open range, and a NULL time
+    secs = [50, 100, 86_400 * 2 + 5, 3 * 86_400, 10 * 86_400, None]
+    facts = spark.createDataFrame([(i, None if s is None else _ts(s)) for i, s in enumerate(secs)], "id int, t timestamp")
+    got = dict(tuple(r) for r in range_lookup(facts, ranges, F.col("t"), "valid_from", "valid_to", 3600).select("id", "th").collect())
+    assert got == {0: None, 1: 1, 2: 1, 3: 2, 4: 2, 5: None}

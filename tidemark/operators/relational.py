@@ -126,7 +126,9 @@ def redistribute(df: DataFrame, n: int | None = None, by: Sequence[str] = (), mo
     if mode == "range":
         return df.repartitionByRange(n, *by)
     if mode == "random":
-        return df.repartition(n, F.rand())
+        # a hash of the whole row: spread like random, but a retried task
+        # sends every row to the same place again
+        return df.repartition(n, F.xxhash64(*df.columns))
     return df.repartition(n, *by) if by else df.repartition(n)
 
 

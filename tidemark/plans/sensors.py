@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import java_string_hash
+from tidemark.operators.joins import range_lookup
 from tidemark.operators.lookup import bounded_broadcast
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.running import DEFAULT_BUCKET_ROWS, running, seq_bucket
@@ -226,11 +227,9 @@ def rule_ranges(rules: DataFrame) -> DataFrame:
 
 def dynamic_threshold_report(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Readings above the threshold in force at their event time (0 before
-    the first rule): an as-of join against the rules' validity ranges."""
-    ranges = bounded_broadcast(rule_ranges(rules), 100_000)
-    t = event_time()
-    cond = (t >= F.col("valid_from")) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
-    joined = readings.join(ranges, cond, "left")
+    the first rule): an as-of lookup against the rules' validity ranges,
+    run as a day-bucketed equi-join."""
+    joined = range_lookup(readings, rule_ranges(rules), event_time(), "valid_from", "valid_to")
     threshold = F.coalesce(F.col("threshold"), F.lit(0)).cast("int")
     return joined.where(F.col("vc") > threshold).select(*READING_COLUMNS, threshold.alias("threshold"))
 
