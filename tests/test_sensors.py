@@ -1,4 +1,4 @@
-"""Sensor reports against reference SQL, with tiny sub-ranges so that the
+"""Sensor reports against their SQL statements, with tiny sub-ranges so that the
 cross-task stitching of running values is exercised."""
 
 import pytest

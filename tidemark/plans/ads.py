@@ -226,7 +226,7 @@ def run_topic_order_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_orders(landed_once(_records(spark, tables_dir), ORDER_TOPIC))[0]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 AD_CLICKS_SQL = """
 WITH once AS (

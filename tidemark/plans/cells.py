@@ -40,7 +40,7 @@ def run_cell_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.retain_versions(ops.delete_newest(puts, delete_targets(puts)), 5)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _COLLAPSED = """
 WITH c AS (SELECT row_key, family, qualifier, version, MAX(value) AS value FROM cell_puts GROUP BY 1, 2, 3, 4)

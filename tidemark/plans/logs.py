@@ -165,7 +165,7 @@ def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count_report(load_table(spark, tables_dir, "documents"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 ACCESS_LOG_PARSE_SQL = """
 WITH s AS (SELECT string_split(line, ' ') AS f FROM access_log),

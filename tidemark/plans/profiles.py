@@ -152,7 +152,7 @@ def run_profile_avro_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
     return read_avro(spark, folder, members.schema, required=("name",), record_name="Member")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 PROFILE_MERGE_SQL = """
 WITH ok AS (SELECT name, age, dst, day FROM member_updates

@@ -586,7 +586,7 @@ def run_sensor_late_rows(spark, tables_dir):
     return allowed_lateness_report(_readings(spark, tables_dir))[1]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _W = "PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 

@@ -277,7 +277,7 @@ def run_visit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_sample_report(_visits(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 CATEGORY_COUNTS_SQL = """
 WITH acts AS (
