@@ -162,3 +162,30 @@ def map_batches(df: DataFrame, fn: Callable[[Iterable], Iterable], schema, arrow
 
 def count_by(df: DataFrame, *cols: str) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
+
+
+def tag_first_match(df: DataFrame, rules: Sequence[tuple[str, Column]], default: str, name: str = "route") -> DataFrame:
+    """Tag each row with the first rule whose condition holds (else
+    ``default``); each output is then ``where(route == tag)``."""
+    expr = F.lit(default)
+    for tag, cond in reversed(list(rules)):
+        expr = F.when(cond, F.lit(tag)).otherwise(expr)
+    return df.withColumn(name, expr)
+
+
+def materialize(df: DataFrame, level=None, cut: bool = False) -> DataFrame:
+    """Compute once for several outputs: persist at ``level`` (memory and
+    disk by default), or cut the lineage with a reliable checkpoint."""
+    from pyspark import StorageLevel
+
+    if cut:
+        return cut_lineage(df)
+    return df.persist(level or StorageLevel.MEMORY_AND_DISK)
+
+
+def sql_over(spark, text: str, **views: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views (batch or
+    stream)."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)

@@ -75,3 +75,10 @@ def running(
 def seq_bucket(seq: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
     """Sub-range of an arrival number: at most ``bucket_rows`` rows each."""
     return F.floor(F.col(seq) / F.lit(bucket_rows))
+
+
+def running_index(df: DataFrame, shard: str, order: str, bucket_rows: int = DEFAULT_BUCKET_ROWS, name: str = "index") -> DataFrame:
+    """1-based running count of rows per explicit shard in ``order``: a
+    restart-safe counter, since it is recomputed from the data."""
+    out = running(df, [shard], [order], {name: ("sum", F.lit(1))}, seq_bucket(order, bucket_rows))
+    return out.withColumn(name, F.col(name).cast("bigint"))
