@@ -124,3 +124,13 @@ def test_range_lookup_edges(spark):
     facts = spark.createDataFrame([(i, None if s is None else _ts(s)) for i, s in enumerate(secs)], "id int, t timestamp")
     got = dict(tuple(r) for r in range_lookup(facts, ranges, F.col("t"), "valid_from", "valid_to", 3600).select("id", "th").collect())
     assert got == {0: None, 1: 1, 2: 1, 3: 2, 4: 2, 5: None}
+
+
+def test_running_keeps_null_keys(spark):
+    rows = [(i, None if i % 3 == 0 else "k", i) for i in range(30)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int")
+    got = {r["seq"]: r["s"] for r in running(df, ["k"], ["seq"], {"s": ("sum", F.col("v"))}, F.floor(F.col("seq") / 4)).collect()}
+    acc = {}
+    for seq, k, v in rows:
+        acc[k] = acc.get(k, 0) + v
+        assert got[seq] == acc[k]

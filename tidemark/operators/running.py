@@ -65,7 +65,10 @@ def running(
     offsets = summary.select(
         *key, "_b", *[_AGG[op](F.col(f"_tot_{name}")).over(w_b).alias(f"_off_{name}") for name, (op, _) in specs.items()]
     )
-    joined = staged.join(offsets, [*key, "_b"])
+    # null-safe on every key so that rows with a NULL key keep their values
+    renamed = offsets.select(*[F.col(k).alias(f"_ok_{k}") for k in key], F.col("_b").alias("_ob"), *[c for c in offsets.columns if c.startswith("_off_")])
+    cond = [staged["_b"].eqNullSafe(renamed["_ob"])] + [staged[k].eqNullSafe(renamed[f"_ok_{k}"]) for k in key]
+    joined = staged.join(renamed, cond).drop("_ob", *[f"_ok_{k}" for k in key])
     for name, (op, _) in specs.items():
         joined = joined.withColumn(name, _merge(op, F.col(f"_off_{name}"), F.col(f"_in_{name}")))
     helper = ["_b"] + [f"_{p}_{n}" for n in specs for p in ("in", "off")]

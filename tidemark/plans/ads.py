@@ -150,6 +150,29 @@ def consumer_lag_report(records: DataFrame, positions: DataFrame) -> DataFrame:
     return per_part.unionByName(totals)
 
 
+def consumer_lag_at(records: DataFrame, at: str) -> DataFrame:
+    """Backlog of a consumer that started from broker time ``at``, in one
+    pass over the records: per partition the end offset and the smallest
+    offset at or after ``at`` (the end offset when there is none)."""
+    start = F.to_timestamp(F.lit(at))
+    per_part = (
+        records.groupBy("topic", "partition")
+        .agg(
+            (F.max("offset") + 1).alias("end_offset"),
+            F.min(F.when(F.col("timestamp") >= start, F.col("offset"))).alias("position"),
+        )
+        .select("topic", "partition", "end_offset", F.coalesce("position", "end_offset").alias("position"))
+        .withColumn("lag", F.col("end_offset") - F.col("position"))
+    )
+    totals = per_part.groupBy("topic").agg(
+        F.lit(None).cast("int").alias("partition"),
+        F.sum("end_offset").alias("end_offset"),
+        F.sum("position").alias("position"),
+        F.sum("lag").alias("lag"),
+    )
+    return per_part.unionByName(totals)
+
+
 def positions_at(records: DataFrame, at: str) -> DataFrame:
     """A consumer's position when it starts from broker time ``at``: the
     smallest offset whose timestamp is at or after ``at``."""
@@ -214,8 +237,7 @@ def run_ad_clicks_city_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = _records(spark, tables_dir)
-    return consumer_lag_report(records, positions_at(records, "2024-03-16 00:00:00"))
+    return consumer_lag_at(_records(spark, tables_dir), "2024-03-16 00:00:00")
 
 
 def run_topic_offset_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
