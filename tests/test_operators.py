@@ -134,3 +134,32 @@ def test_running_keeps_null_keys(spark):
     for seq, k, v in rows:
         acc[k] = acc.get(k, 0) + v
         assert got[seq] == acc[k]
+
+
+def test_interval_join_with_late_outputs(spark):
+    from tidemark.operators.joins import interval_join_with_late
+
+    # arrival numbers are shared by both sides; times in seconds
+    left_rows = [(1, 1, 10), (3, 1, 30), (6, 1, 2)]
+    right_rows = [(2, 1, 12), (4, 1, 31), (5, 1, 1), (7, 1, 40)]
+    l = spark.createDataFrame([(a, k, _ts(t)) for a, k, t in left_rows], "arr long, k long, lt timestamp")
+    r = spark.createDataFrame([(a, k, _ts(t)) for a, k, t in right_rows], "arr long, k long, rt timestamp")
+    pairs, late_l, late_r = interval_join_with_late(l, r, "k", "lt", "rt", -2, 2, "arr", 3, bucket_rows=2)
+    # brute force: watermark before each arrival = min(max left t, max right t) of earlier arrivals - 3
+    events = sorted([(a, "l", t) for a, _, t in left_rows] + [(a, "r", t) for a, _, t in right_rows])
+    ml = mr = None
+    late = set()
+    for a, side, t in events:
+        if ml is not None and mr is not None and t < min(ml, mr) - 3:
+            late.add((side, a))
+        if side == "l":
+            ml = t if ml is None else max(ml, t)
+        else:
+            mr = t if mr is None else max(mr, t)
+    assert {("l", x["arr"]) for x in late_l.collect()} | {("r", x["arr"]) for x in late_r.collect()} == late
+    ok_l = [(a, t) for a, _, t in left_rows if ("l", a) not in late]
+    ok_r = [(a, t) for a, _, t in right_rows if ("r", a) not in late]
+    want = {(la, ra) for la, lt in ok_l for ra, rt in ok_r if lt - 2 <= rt <= lt + 2}
+    # pairs hold the left columns (arr, k, lt) then the right ones (arr, rt)
+    named = pairs.toDF("l_arr", "k", "lt", "r_arr", "rt")
+    assert {(x["l_arr"], x["r_arr"]) for x in named.collect()} == want

@@ -92,3 +92,51 @@ def range_lookup(
     r = bounded_broadcast(r, max_range_rows)
     cond = (f["_bk"] == r["_bk"]) & (f["_t"] >= r[start]) & (r[end].isNull() | (f["_t"] < r[end]))
     return f.join(r, cond, "left").drop("_t", "_bk")
+
+
+def interval_join_with_late(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    lower_s: int,
+    upper_s: int,
+    arrival: str,
+    delay_s: int,
+    bucket_rows: int = 1_000_000,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Interval join in arrival order with late side outputs.
+
+    Both inputs carry an ``arrival`` number on one shared scale.  When a row
+    arrives, the watermark is the smaller of the two sides' largest event
+    times seen so far (earlier arrivals) minus ``delay_s``; a row whose event
+    time is below it is late: it skips the join and is returned in its
+    side's late output.  Returns (pairs of on-time rows, late left rows, late
+    right rows).
+    """
+    from tidemark.operators.running import running, seq_bucket
+
+    def secs(c: str) -> Column:
+        return F.unix_micros(F.col(c)) / 1_000_000
+
+    l_t = left.select(F.col(arrival).alias("_a"), secs(left_time).alias("_lt"), F.lit(None).cast("double").alias("_rt"))
+    r_t = right.select(F.col(arrival).alias("_a"), F.lit(None).cast("double").alias("_lt"), secs(right_time).alias("_rt"))
+    marks = running(
+        l_t.unionByName(r_t),
+        [],
+        ["_a"],
+        {"_ml": ("max", F.col("_lt")), "_mr": ("max", F.col("_rt"))},
+        seq_bucket("_a", bucket_rows),
+        inclusive=False,
+    ).select("_a", (F.least("_ml", "_mr") - delay_s).alias("_wm"))
+    marks = marks.groupBy("_a").agg(F.min("_wm").alias("_wm"))
+
+    def tag(df: DataFrame, t: str) -> DataFrame:
+        m = df.join(marks, df[arrival] == marks["_a"], "left").drop("_a")
+        late = F.coalesce(secs(t) < F.col("_wm"), F.lit(False))
+        return m.withColumn("_late", late).drop("_wm")
+
+    lt, rt = tag(left, left_time), tag(right, right_time)
+    pairs = interval_join(lt.where(~F.col("_late")).drop("_late"), rt.where(~F.col("_late")).drop("_late"), key, left_time, right_time, lower_s, upper_s)
+    return pairs, lt.where("_late").drop("_late"), rt.where("_late").drop("_late")
