@@ -62,3 +62,34 @@ def test_file_stream_schema(spark):
     spark.createDataFrame([(1, "s1", 5, None)], READING_SCHEMA).write.parquet(os.path.join(root, "in"))
     stream = file_stream(spark, os.path.join(root, "in"), READING_SCHEMA)
     assert stream.isStreaming and stream.schema == READING_SCHEMA
+
+
+def test_deadline_timer_stream_fires_once_per_key(spark):
+    from tidemark.streaming.timers import deadline_timer_stream
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(provider, None)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        root = tempfile.mkdtemp(prefix="tws-")
+        # made-up readings: sensor a starts at 1 s, b at 2 s; a later reading at 20 s moves the watermark past both deadlines
+        rows = [(0, "a", 1, 1), (1, "b", 2, 1), (2, "a", 8, 1), (3, "a", 9, 1), (4, "b", 20, 1)]
+        for r in rows:
+            spark.createDataFrame([r], READING_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+        stream = file_stream(spark, os.path.join(root, "in"), READING_SCHEMA)
+        q = (
+            deadline_timer_stream(stream)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", os.path.join(root, "cp"))
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(os.path.join(root, "out"))
+        )
+        run_until_done(q, 300)
+        got = sorted((r[0], r[1].second) for r in spark.read.parquet(os.path.join(root, "out")).collect())
+        assert got == [("a", 6), ("b", 7)]
+    finally:
+        if old is None:
+            spark.conf.unset(provider)
+        else:
+            spark.conf.set(provider, old)
