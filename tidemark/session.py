@@ -29,6 +29,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session (None where there is none)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -36,17 +44,19 @@ def shared_root(spark: SparkSession) -> str:
     executor can read them after a task is retried elsewhere.  Only a local
     session without the setting gets a private temporary folder.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        root = current.rsplit("/", 1)[0] if current else None
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and sc.getCheckpointDir():
+            root = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        local = sc is not None and sc.master.startswith("local")
+        if not local:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tidemark-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
