@@ -93,3 +93,44 @@ def test_deadline_timer_stream_fires_once_per_key(spark):
             spark.conf.unset(provider)
         else:
             spark.conf.set(provider, old)
+
+
+def test_rolling_stream_equals_batch(spark, data_root):
+    from tidemark.plans import sensors
+    from tidemark.sources.tables import load_table
+    from tidemark.streaming.rolling import jump_alerts, rolling_stream
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(provider, None)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        readings = load_table(spark, os.path.join(data_root, "odd"), "sensor_readings").select("seq", "sensor_id", "ts", "vc")
+        root = tempfile.mkdtemp(prefix="rolling-")
+        lo, hi = readings.agg(F.min("seq"), F.max("seq")).first()
+        step = (hi - lo) // 3 + 1
+        for i in range(3):
+            part = readings.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+            part.coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+        stream = file_stream(spark, os.path.join(root, "in"), READING_SCHEMA)
+        q = (
+            rolling_stream(stream)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", os.path.join(root, "cp"))
+            .trigger(availableNow=True)
+            .start(os.path.join(root, "out"))
+        )
+        run_until_done(q, 600)
+        out = spark.read.parquet(os.path.join(root, "out"))
+        got = {r["seq"]: (r["running_count"], r["vc_sum"], r["vc_max"]) for r in out.collect()}
+        counts = {r["seq"]: r["running_count"] for r in sensors.running_count_report(readings).collect()}
+        sums = {r["seq"]: r["vc_sum"] for r in sensors.rolling_sum_report(readings).collect()}
+        maxes = {r["seq"]: r["vc_max"] for r in sensors.rolling_max_report(readings).collect()}
+        assert got == {k: (counts[k], sums[k], maxes[k]) for k in counts}
+        stream_alerts = sorted(tuple(r) for r in jump_alerts(out).collect())
+        batch_alerts = sorted(tuple(r) for r in sensors.jump_alert_report(readings).collect())
+        assert stream_alerts == batch_alerts
+    finally:
+        if old is None:
+            spark.conf.unset(provider)
+        else:
+            spark.conf.set(provider, old)
