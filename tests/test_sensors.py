@@ -84,3 +84,18 @@ def test_count_window_example(spark):
     df = spark.createDataFrame(rows, "seq long, sensor_id string, ts long, vc int")
     got = sorted(spark_rows(s.count_window_report(df, 5, 2, bucket_rows=2)))
     assert [(r[2], r[3]) for r in got] == [(1, 2), (1, 4), (2, 6)]
+
+
+def test_rule_ranges_across_months(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1)
+    # made-up rules: two share a start (the larger rule_id wins), starts span several months
+    rules = [(1, base, 5), (2, base, 7), (3, base + dt.timedelta(days=45), 9), (4, base + dt.timedelta(days=100), 11)]
+    df = spark.createDataFrame(rules, "rule_id long, valid_from timestamp, threshold int")
+    got = sorted((r["valid_from"], r["threshold"], r["valid_to"]) for r in s.rule_ranges(df).collect())
+    assert got == [
+        (base, 7, base + dt.timedelta(days=45)),
+        (base + dt.timedelta(days=45), 9, base + dt.timedelta(days=100)),
+        (base + dt.timedelta(days=100), 11, None),
+    ]

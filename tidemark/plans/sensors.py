@@ -218,11 +218,16 @@ def threshold_alert_report(readings: DataFrame, limit: int = 10) -> tuple[DataFr
 
 def rule_ranges(rules: DataFrame) -> DataFrame:
     """Rules as validity ranges ``[valid_from, valid_to)``; of rules sharing
-    ``valid_from`` the largest ``rule_id`` wins.  The rules table is small
-    (one row per broadcast change), so one ordered pass suffices."""
+    ``valid_from`` the largest ``rule_id`` wins.  ``valid_to`` is the next
+    start: an exclusive running minimum in descending time order, computed
+    over 30-day sub-ranges so no single task holds all rules."""
     latest = rules.groupBy("valid_from").agg(F.max_by("threshold", "rule_id").alias("threshold"))
-    w = Window.orderBy("valid_from")
-    return latest.withColumn("valid_to", F.lead("valid_from").over(w))
+    keyed = latest.withColumn("_neg", -F.unix_micros("valid_from"))
+    month = 30 * 86_400 * 1_000_000
+    ranged = running(
+        keyed, [], ["_neg"], {"_next": ("min", F.unix_micros("valid_from"))}, F.floor(F.col("_neg") / F.lit(month)), inclusive=False
+    )
+    return ranged.select("valid_from", "threshold", F.timestamp_micros("_next").alias("valid_to"))
 
 
 def dynamic_threshold_report(readings: DataFrame, rules: DataFrame) -> DataFrame:
