@@ -11,7 +11,7 @@ same rows when batches arrive in ``seq`` order.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import java_string_hash
@@ -280,15 +280,10 @@ def deadline_timer_report(
     hours = records.groupBy("_h").agg(F.min("seq").alias("first_seq")).unionByName(
         pending.select("_h", F.lit(None).cast("long").alias("first_seq"))
     )
-    later = (
-        hours.groupBy("_h")
-        .agg(F.min("first_seq").alias("first_seq"))
-        .withColumn(
-            "next_seq",
-            F.min("first_seq").over(Window.orderBy(F.desc("_h")).rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .select("_h", "next_seq")
-    )
+    per_hour = hours.groupBy("_h").agg(F.min("first_seq").alias("first_seq")).withColumn("_neg_h", -F.col("_h"))
+    later = running(
+        per_hour, [], ["_neg_h"], {"next_seq": ("min", F.col("first_seq"))}, F.floor(F.col("_neg_h") / F.lit(720)), inclusive=False
+    ).select("_h", "next_seq")
     resolved = (
         pending.join(in_hour, "sensor_id", "left")
         .join(later, "_h", "left")
