@@ -201,7 +201,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ad_click_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ad_clicks(_records(spark, tables_dir))
+    """Valid clicks; undecodable records are kept with their envelope in a
+    quarantine folder."""
+    clicks, bad = decode_ad_clicks(landed_once(_records(spark, tables_dir), AD_TOPIC))
+    bad.write.mode("overwrite").parquet(f"{run_folder(spark, 'ad_click_decode')}/quarantine")
+    return clicks
 
 
 def run_province_top_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +249,11 @@ def run_topic_offset_range_read(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_topic_order_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_orders(landed_once(_records(spark, tables_dir), ORDER_TOPIC))[0]
+    """Decoded orders; undecodable payloads are kept with their envelope in a
+    quarantine folder."""
+    orders, bad = decode_orders(landed_once(_records(spark, tables_dir), ORDER_TOPIC))
+    bad.write.mode("overwrite").parquet(f"{run_folder(spark, 'topic_order_decode')}/quarantine")
+    return orders
 
 
 # ---------------------------------------------------------------- the same results as DuckDB SQL

@@ -123,7 +123,11 @@ def _access(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_access_log(_access(spark, tables_dir))[0]
+    """Parsed lines; lines that do not parse are kept as raw text in a
+    quarantine folder."""
+    parsed, bad = parse_access_log(_access(spark, tables_dir))
+    bad.write.mode("overwrite").option("lineSep", LINE_SEP).text(f"{run_folder(spark, 'access_log_parse')}/quarantine")
+    return parsed
 
 
 def run_referrer_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
