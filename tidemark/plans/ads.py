@@ -62,6 +62,18 @@ def ad_blacklist_report(clicks: DataFrame, limit: int = 30, batch_seconds: int =
     return reached.groupBy("user_id").agg(F.min("batch").alias("banned_batch"))
 
 
+def order_daily_amounts_report(orders: DataFrame) -> DataFrame:
+    """Orders and order amount per day of order time (UTC); orders without
+    an order time are left out, orders without an amount count but add
+    nothing to the sum."""
+    timed = orders.where(F.col("order_time").isNotNull())
+    return timed.groupBy(F.to_date("order_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("amount").isNull()).alias("orders_without_amount"),
+    )
+
+
 def ad_daily_counts_report(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy(F.to_date("event_time").alias("day"), "area", "city", "ad_id").agg(
         F.count(F.lit(1)).alias("click_count")
@@ -240,6 +252,10 @@ def run_ad_clicks_city_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks_with_city(ad_clicks(_records(spark, tables_dir)), load_table(spark, tables_dir, "cities"))
 
 
+def run_order_daily_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_daily_amounts_report(decode_orders(landed_once(_records(spark, tables_dir), ORDER_TOPIC))[0])
+
+
 def run_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer_lag_at(_records(spark, tables_dir), "2024-03-16 00:00:00")
 
@@ -365,3 +381,10 @@ WITH o AS ({TOPIC_ORDER_DECODE_SQL})
 SELECT order_id, user_id, amount, order_time, strftime(order_time, '%Y-%m-%d') AS dt, strftime(order_time, '%H') AS hour
 FROM o WHERE order_time IS NOT NULL
 """
+
+ORDER_DAILY_AMOUNTS_SQL = f"""
+WITH o AS ({TOPIC_ORDER_DECODE_SQL})
+SELECT CAST(order_time AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS orders, SUM(amount) AS amount,
+       CAST(COUNT(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS orders_without_amount
+FROM o WHERE order_time IS NOT NULL GROUP BY 1
+"""

@@ -190,6 +190,17 @@ def visit_sample_report(visits: DataFrame, fraction: float = 0.1, seed: int = 7)
     return visits.select(*RAW_VISIT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def search_keyword_report(visits: DataFrame) -> DataFrame:
+    """Searches per keyword after trimming surrounding spaces and folding
+    case, with the number of distinct spellings seen; rows without a
+    keyword (the text ``null``) and blank keywords are left out."""
+    raw = visits.where(F.col("search_keyword") != NULL_TEXT).select("search_keyword")
+    keyed = raw.select(F.lower(F.trim("search_keyword")).alias("keyword"), "search_keyword").where(F.col("keyword") != "")
+    return keyed.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("search_keyword").alias("spellings")
+    )
+
+
 ACTION_FIELDS = {
     "click": ["session_id", "action_time", "click_category_id", "click_product_id"],
     "order": ["session_id", "action_time", "order_category_ids", "order_product_ids"],
@@ -265,6 +276,10 @@ def run_visit_city_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_city_lookup_report(_visits(spark, tables_dir), load_table(spark, tables_dir, "cities"))
 
 
+def run_search_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_keyword_report(_visits(spark, tables_dir))
+
+
 def run_visit_action_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_action_json_report(_visits(spark, tables_dir))
 
@@ -400,3 +415,9 @@ FROM products, unnest(string_split(product_name, ' ')) u(w)
 UNION ALL
 SELECT product_id, NULL, NULL FROM products WHERE product_name IS NULL
 """
+
+SEARCH_KEYWORD_COUNTS_SQL = """
+WITH k AS (SELECT lower(trim(search_keyword)) AS keyword, search_keyword FROM visit_actions WHERE search_keyword <> 'null')
+SELECT keyword, CAST(COUNT(*) AS BIGINT) AS searches, CAST(COUNT(DISTINCT search_keyword) AS BIGINT) AS spellings
+FROM k WHERE keyword <> '' GROUP BY 1
+"""
