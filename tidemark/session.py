@@ -8,11 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, UI off.
+    ``driver_memory`` takes effect only when this call starts the JVM (in
+    local mode the driver's heap is the executors' heap)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
