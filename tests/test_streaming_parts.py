@@ -134,3 +134,22 @@ def test_rolling_stream_equals_batch(spark, data_root):
             spark.conf.unset(provider)
         else:
             spark.conf.set(provider, old)
+
+
+def test_window_counts_stream_equals_batch(spark, data_root):
+    from tidemark.plans import sensors
+    from tidemark.sources.tables import load_table
+    from tidemark.streaming.jobs import read_window_counts, window_counts_stream
+
+    readings = load_table(spark, os.path.join(data_root, "odd"), "sensor_readings").select("seq", "sensor_id", "ts", "vc")
+    root = tempfile.mkdtemp(prefix="windows-")
+    lo, hi = readings.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 3 + 1
+    for i in range(3):
+        part = readings.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+        part.coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    stream = file_stream(spark, os.path.join(root, "in"), READING_SCHEMA)
+    run_until_done(window_counts_stream(stream, os.path.join(root, "cp"), os.path.join(root, "table")), 600)
+    got = sorted(tuple(r) for r in read_window_counts(spark, os.path.join(root, "table")).collect())
+    want = sorted(tuple(r) for r in sensors.tumbling_counts_report(readings).collect())
+    assert got == want
