@@ -118,3 +118,17 @@ def test_integer_average_example(spark):
 def test_tags_example(spark):
     df = spark.createDataFrame([("a", "#@mug#lamp#"), ("b", ""), ("c", None), ("d", "#耳机##x@y#")], "name string, tags string")
     assert dict(spark_rows(profiles.tags_json(df))) == {"a": '["mug","lamp"]', "b": "[]", "c": None, "d": '["耳机","xy"]'}
+
+
+def test_ingest_counts_add_up(spark, odd):
+    import tempfile
+
+    from tidemark.plans.storage import ingest_visit_log
+
+    raw = load_table(spark, odd, "visit_actions")
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    report = ingest_visit_log(spark, raw, folder)
+    assert report.read == raw.count() == report.written + report.quarantined
+    assert report.written == report.table.count()
+    saved = spark.read.json(f"{folder}/counts").first()
+    assert (saved["read"], saved["written"], saved["quarantined"]) == (report.read, report.written, report.quarantined)
