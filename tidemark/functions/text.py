@@ -31,16 +31,23 @@ def lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def java_split_literal(text: Column, sep: str) -> Column:
-    """:func:`java_split` for a one-character literal separator, without a
-    per-token fold: trailing separators are stripped first, so Spark's
-    ``split`` yields exactly Java's tokens."""
+def strip_trailing(text: Column, sep: str) -> Column:
+    """``text`` without its trailing run of the literal separator ``sep``."""
     import re
 
-    quoted = re.escape(sep)
-    stripped = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    return F.regexp_replace(text, f"(?:{re.escape(sep)})+$", "")
+
+
+def java_split_literal(text: Column, sep: str, stripped: Column | None = None) -> Column:
+    """:func:`java_split` for a literal separator, without a per-token fold:
+    trailing separators are stripped first, so Spark's ``split`` yields
+    exactly Java's tokens.  ``stripped`` may pass a precomputed
+    :func:`strip_trailing` column so the regex runs once per value."""
+    import re
+
+    stripped = strip_trailing(text, sep) if stripped is None else stripped
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted))
+        .otherwise(F.split(stripped, re.escape(sep)))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.patterns import url_token
-from tidemark.functions.text import java_split_literal, lines
+from tidemark.functions.text import java_split_literal, lines, strip_trailing
 from tidemark.operators.relational import with_position
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.logs import parse_access_log, parse_flow_log, request_times
@@ -95,8 +95,8 @@ def traffic_ranking_report(flow_lines: DataFrame, parts: int | None = None) -> D
 def word_count_report(docs: DataFrame, col: str = "text") -> DataFrame:
     """Case-sensitive counts of words split on single spaces (Java rules:
     trailing empty tokens dropped, an empty line is one empty word)."""
-    line = docs.select(F.explode(lines(F.col(col))).alias("line"))
-    words = line.select(F.explode(java_split_literal(F.col("line"), " ")).alias("word"))
+    line = docs.select(F.explode(lines(F.col(col))).alias("line")).withColumn("_s", strip_trailing(F.col("line"), " "))
+    words = line.select(F.explode(java_split_literal(F.col("line"), " ", F.col("_s"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
