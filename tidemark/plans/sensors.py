@@ -19,7 +19,7 @@ from tidemark.operators.joins import range_lookup
 from tidemark.operators.lookup import bounded_broadcast
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.running import DEFAULT_BUCKET_ROWS, running, seq_bucket
-from tidemark.session import use_utc
+from tidemark.session import run_folder, use_utc
 from tidemark.sources.tables import load_table
 
 READING_COLUMNS = ["seq", "sensor_id", "ts", "vc"]
@@ -511,7 +511,11 @@ def run_sensor_jump_alert(spark, tables_dir):
 
 
 def run_sensor_threshold_alert(spark, tables_dir):
-    return threshold_alert_report(_readings(spark, tables_dir))[0]
+    """All readings with their flag; the warnings are also written as a
+    second output."""
+    flagged, warnings = threshold_alert_report(_readings(spark, tables_dir))
+    warnings.write.mode("overwrite").parquet(f"{run_folder(spark, 'sensor_threshold_alert')}/warnings")
+    return flagged
 
 
 def run_sensor_dynamic_threshold(spark, tables_dir):
@@ -579,7 +583,11 @@ def run_sensor_window_top_levels(spark, tables_dir):
 
 
 def run_sensor_allowed_lateness(spark, tables_dir):
-    return allowed_lateness_report(_readings(spark, tables_dir))[0]
+    """Window counts of accepted readings; the late readings are written as
+    a second output next to them."""
+    counts, late = allowed_lateness_report(_readings(spark, tables_dir))
+    late.write.mode("overwrite").parquet(f"{run_folder(spark, 'sensor_allowed_lateness')}/late")
+    return counts
 
 
 def run_sensor_late_rows(spark, tables_dir):
