@@ -61,3 +61,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = physical(visits.run_hot_categories(spark, sf001))
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
     assert "session_id" not in scan and "city_id" not in scan
+
+
+@pytest.mark.parametrize("name", ["sensor_rolling_sum", "sensor_last_high_value", "sensor_sessions"])
+def test_fact_windows_split_hot_keys(spark, sf001, name):
+    plan = physical(NATIVE[name](spark, sf001))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    fact = [l for l in windows if re.search(r"\], \[[^\[\]]*\], \[[^\[\]]*(seq|ts)#", l)]
+    assert fact, windows
+    for line in fact:
+        keys = re.search(r"\], \[([^\[\]]*)\], \[[^\[\]]*\]\s*$", line).group(1)
+        assert "_b#" in keys, line
