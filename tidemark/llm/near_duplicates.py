@@ -11,10 +11,14 @@ symbols left out: all pairs below that distance share a key.  At a similarity of
 pair shares no key at all about twice in a million.
 
 Keys only propose pairs.  Links are confirmed on the full shingle sets.
-Texts with the same set are joined beforehand, by a digest of the set.  In a
-large group of near copies most links are implied by others, so pairs are
-tried in rounds: first each text against the smallest id under its keys, then
-only pairs that are not yet in one component, until none is left.
+Texts with the same set are joined beforehand, by a digest of the set.
+
+A key may hold thousands of near copies of one text.  Each of them is compared
+with the key's hub, its smallest id, which joins most of them.  Where a key's
+texts are still in several components, all are compared with the smallest id
+of these components.  Two texts that are then apart can only be linked if they share shingles that this text lacks,
+or if one of them is so much smaller that what both have in common with it is
+enough.  Only such pairs are compared, never all pairs under a key.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import components
@@ -99,15 +103,50 @@ def _set_rows(size: int):
     return task
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _linked(percent: int, common: str = "common") -> Column:
+    return (100 + percent) * F.col(common) >= percent * (F.col("size_a") + F.col("size_b"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the sizes of both full sets and of what they have in common."""
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a").join(right, "b").withColumn("common", common)
-        .where(100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
-    )
+    sizes = [F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"), F.size(F.array_intersect("of_a", "of_b")).alias("common")]
+    return pairs.join(left, "a").join(right, "b").select("a", "b", *sizes)
+
+
+def _further_links(entries: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts under one key that its hub has left in different components."""
+    labels = found.withColumnRenamed("node", "doc")
+    labelled = entries.join(labels, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+    split = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("first"), F.max("component").alias("last")).where("n > 2 and first <> last")
+    members = labelled.join(split.select("key", "first"), "key").where("doc <> first").select("doc", "first", "component").distinct()
+
+    of_first = sets.select(F.col("doc").alias("first"), F.col("shingles").alias("of_first"))
+    members = members.join(sets, "doc").join(of_first, "first")
+    sizes = [F.size("shingles").alias("size"), F.size("of_first").alias("size_first"), F.size(F.array_intersect("shingles", "of_first")).alias("common")]
+    members = cut_lineage(members.select("first", "doc", "component", *sizes, F.array_except("shingles", "of_first").alias("besides")))
+    joined = (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("size_first"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("first", F.col("doc").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "common", "open")], *rows.columns[6:])
+
+    # of two texts apart at least one is not linked with the first; if neither is, the pair is looked at once
+    rows = members.select("first", "doc", "component", "size", "common", (~joined).alias("open"), "besides")
+    apart = "component_a <> component_b and (not open_b or a > b)"
+    shingles = rows.withColumn("shingle", F.explode("besides")).drop("besides")
+    both = side(shingles.where("open"), "a").join(side(shingles, "b"), ["first", "shingle"]).where(apart)
+    sharing = both.groupBy("a", "b", "size_a", "size_b", "common_a", "common_b", "first").agg(F.count("*").alias("more"))
+    sharing = sharing.withColumn("common", F.least("common_a", "common_b") + F.col("more")).where(_linked(percent))
+
+    least, most = F.ceil(F.col("size") * percent / 100).cast("int"), F.floor(F.col("common") * (100 + percent) / percent - F.col("size")).cast("int")
+    smaller = rows.drop("besides").where("open").withColumn("least", least).withColumn("most", most).where("least <= most")
+    smaller = side(smaller.withColumn("size_b", F.explode(F.sequence("least", "most"))), "a").drop("least", "most")
+    smaller = smaller.join(side(rows.drop("besides"), "b"), ["first", "size_b"]).where("component_a <> component_b")
+    smaller = smaller.withColumn("common", F.least("common_a", "common_b")).where(_linked(percent))
+
+    pairs = sharing.select("a", "b").union(smaller.select("a", "b")).distinct()
+    return members.where(joined).select(F.col("doc").alias("a"), F.col("first").alias("b")).union(_compared(pairs, sets).where(_linked(percent)).select("a", "b"))
 
 
 def near_duplicate_groups(
@@ -131,22 +170,12 @@ def near_duplicate_groups(
     entries = cut_lineage(keys.join(shared, "key"))
     sets = cut_lineage(texts.join(entries.select("doc").distinct(), "doc", "left_semi").mapInArrow(_set_rows(shingle_words), "doc long, shingles array<long>"))
 
-    # each text against the smallest id that it meets most often
-    met = entries.where("doc <> hub").groupBy("doc", "hub").agg(F.count("*").alias("times"))
-    best = met.groupBy("doc").agg(F.max(F.struct("times", -F.col("hub"))).alias("best"))
-    tried = cut_lineage(best.select(F.col("doc").alias("a"), (-F.col("best.col2")).alias("b")))
-    links = cut_lineage(_confirmed(tried, sets, percent))
+    with_hub = entries.where("doc <> hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct()
+    links = cut_lineage(_compared(with_hub, sets).where(_linked(percent)).select("a", "b"))
     found = components(links)
-    while True:
-        pairs = cut_lineage(_open_pairs(entries, found).join(tried, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            break
-        tried = tried.union(pairs)
-        more = cut_lineage(_confirmed(pairs, sets, percent))
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        found = components(links)
+    further = cut_lineage(_further_links(entries, found, sets, percent))
+    if not further.isEmpty():
+        found = components(links.union(further))
     heads_found = classes.join(found.withColumnRenamed("node", "first"), "first", "left")
     grouped = heads_found.select(*same, F.coalesce("component", "first").alias("component"))
     return sketches.join(grouped, same, "left").select(
@@ -154,16 +183,6 @@ def near_duplicate_groups(
     )
 
 
-def _open_pairs(entries: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs under one key that are in different components so far."""
-    labelled = entries.select("key", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    rest = cut_lineage(labelled.join(split, "key", "left_semi"))
-    one = rest.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"))
-    other = rest.select("key", F.col("doc").alias("b"), F.col("component").alias("of_b"))
-    return one.join(other, "key").where("a > b and of_a <> of_b").select("a", "b").distinct()
-
-
 def run_near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the size of its set of two-word shingles, its group of near copies, and whether it stays."""
     groups = near_duplicate_groups(load_table(spark, tables_dir, "documents"), shingle_words=2)
