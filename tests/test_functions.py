@@ -209,3 +209,32 @@ def test_readers_and_writers(spark):
     part.write.json(js_path)
     assert files.read_json(spark, js_path, "k string, v int").count() == 3
     assert files.read_parquet(spark, [os.path.join(root, "rec")], ignore_missing=True).count() == 1
+
+
+def test_missing_paths_are_skipped(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "there"))
+    paths = [str(tmp_path / "there"), str(tmp_path / "missing")]
+    assert files.read_parquet(spark, paths, ignore_missing=True).count() == 3
+    assert spark.conf.get("spark.sql.files.ignoreMissingFiles") == "false"
+
+
+def test_landed_topic_records_can_be_read_once_each(spark, tmp_path):
+    from tidemark.sources.topic import landed_once, write_topic
+
+    path = str(tmp_path / "topic")
+    for start in (0, 5):
+        write_topic(spark.range(start, start + 5).selectExpr("cast(id as string) key", "cast(id as string) value"), "numbers", landed_path=path)
+    assert landed_once(spark.read.parquet(path), "numbers").count() == 10
+
+
+def test_sample_is_the_same_for_any_split_size(spark, data_root):
+    from tidemark.plans import visits
+
+    folder, before = os.path.join(data_root, "sf0.01"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = sorted(map(tuple, visits.run_visit_sample(spark, folder).collect()), key=str)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        split = sorted(map(tuple, visits.run_visit_sample(spark, folder).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert split == whole and whole

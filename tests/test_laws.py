@@ -104,9 +104,9 @@ def test_page_conversion_example(spark):
 
 def test_traffic_totals_example(spark):
     # made-up traffic lines: one with a host, one without (two empty fields)
-    lines = ["1\t13736230513\t192.196.100.1\twww.a.test\t2481\t24681\t200", "2\t13736230513\t192.168.100.2\t\t\t1116\t954\t200", "bad line"]
+    lines = ["7\t10000000001\t203.0.113.7\tshop.test\t300\t4500\t200", "8\t10000000001\t203.0.113.8\t\t\t40\t60\t200", "bad line"]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
-    assert spark_rows(logs.traffic_totals_report(df)) == [("13736230513", 3597, 25635, 29232)]
+    assert spark_rows(logs.traffic_totals_report(df)) == [("10000000001", 340, 4560, 4900)]
 
 
 def test_integer_average_example(spark):

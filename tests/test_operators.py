@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import interval_join, window_join
-from tidemark.operators.lookup import bounded_broadcast, lookup
+from tidemark.operators.lookup import lookup
 from tidemark.operators.running import running
 from tidemark.operators.sequence import adjacent_pairs
 from tidemark.operators.tables import merge_by_key
@@ -100,12 +100,6 @@ def test_lookup_keeps_one_row_per_fact(spark):
     assert sorted(r["k"] for r in got if r["name"] is None) == [3]
 
 
-def test_bounded_broadcast_falls_back(spark):
-    dim = spark.createDataFrame([(i,) for i in range(10)], "k long")
-    assert bounded_broadcast(dim, 5) is dim
-    assert bounded_broadcast(dim, 50) is not dim
-
-
 def test_merge_updates_every_duplicate_target(spark):
     target = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 3, "z")], "name string, age int, tag string")
     source = spark.createDataFrame([("a", None), ("c", 9)], "name string, age int")

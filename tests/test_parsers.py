@@ -31,12 +31,12 @@ def py_access(line):
 def test_flow_parser(spark):
     # made-up traffic lines: with and without host, trailing id space, short, non-numeric, empty
     lines = [
-        "1 \t13736230513\t10.0.0.1\twww.a.test\t2481\t24681\t200",
-        "2\t13736230513\t10.0.0.2\t\t\t1116\t954\t200",
-        "3\t13900000000\t10.0.0.3\thost\tx12\t5\t200",
-        "4\t13900000000\t10.0.0.3",
+        "1 \t10000000001\t203.0.113.1\tshop.test\t310\t4200\t200",
+        "2\t10000000001\t203.0.113.2\t\t\t25\t75\t200",
+        "3\t10000000002\t10.0.0.3\thost\tx12\t5\t200",
+        "4\t10000000002\t10.0.0.3",
         "",
-        "5\t 15000000000 \t10.0.0.4\th\t-7\t+8\t500",
+        "5\t 10000000003 \t10.0.0.4\th\t-7\t+8\t500",
     ]
     got = sorted(tuple(r) for r in parse_flow_log(spark.createDataFrame([(l,) for l in lines], "line string")).collect())
     want = sorted(p for p in map(py_flow, lines) if p is not None)

@@ -3,6 +3,7 @@ syntax, evaluated by Spark's JVM engine)."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,34 +11,25 @@ from pyspark.sql import functions as F
 
 
 def matched_keywords(text: Column, words: Sequence[str], sep: str = ";") -> Column:
-    """Distinct non-blank ``words`` that occur in ``text``, joined by ``sep``
-    in list order."""
-    candidates = F.array(*[F.lit(w) for w in words])
-    found = F.filter(candidates, lambda w: (F.trim(w) != "") & (F.instr(text, w) > 0))
-    return F.concat_ws(sep, F.array_distinct(found))
+    """The keywords a text mentions, as one cell of a report: each once, in
+    the order of ``words``.  Blank keywords are ignored; a text without
+    keywords, or NULL, gives an empty cell."""
+    wanted = dict.fromkeys(word for word in words if word.strip())
+    return F.concat_ws(sep, *[F.when(text.contains(word), word) for word in wanted])
 
 
 def join_field(items: Column, field: str, sep: str = ";") -> Column:
-    """A field of an array of structs as text: NULL stays NULL, a single item
-    is returned as is, otherwise the non-blank values joined by ``sep``."""
-    values = F.transform(items, lambda x: x[field])
-    return (
-        F.when(items.isNull(), F.lit(None))
-        .when(F.size(items) == 1, F.element_at(values, 1))
-        .otherwise(F.concat_ws(sep, F.filter(values, lambda v: F.trim(v) != "")))
-    )
+    """One field of all structs in an array, as a readable list; blank and
+    NULL values are left out."""
+    return F.array_join(F.filter(items.getField(field), lambda value: value.rlike(r"\S")), sep)
 
 
-def url_token(url: Column, param: str, template: str, default: str | None = None, cut: str = "#", first_sep: str = ",") -> Column:
-    """Cut ``url`` at ``cut``, read query parameter ``param``, take its part
-    before ``first_sep`` and put it into ``template`` (``{}`` marks the
-    place); ``default`` when the parameter is missing."""
-    base = F.substring_index(url, cut, 1)
-    value = F.try_parse_url(base, F.lit("QUERY"), F.lit(param))
-    token = F.substring_index(value, first_sep, 1)
-    before, _, after = template.partition("{}")
-    link = F.concat(F.lit(before), token, F.lit(after))
-    return F.coalesce(link, F.lit(default)) if default is not None else link
+def url_token(url: Column, param: str, template: str, default: str | None = None) -> Column:
+    """The first of the comma-separated values of a query parameter, written
+    into ``template`` at ``{}``; ``default`` if the URL lacks the parameter."""
+    first = F.regexp_extract(url, rf"^[^#?]*\?(?:[^#]*&)?{re.escape(param)}=([^&#,]*)", 1)
+    present = url.rlike(rf"^[^#?]*\?(?:[^#]*&)?{re.escape(param)}=")
+    return F.when(present, F.format_string(template.replace("%", "%%").replace("{}", "%s"), first)).otherwise(F.lit(default))
 
 
 def find_all(text: Column, pattern: str) -> Column:

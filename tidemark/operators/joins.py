@@ -68,7 +68,6 @@ def range_lookup(
     start: str,
     end: str,
     bucket_seconds: int = 86_400,
-    max_range_rows: int = 1_000_000,
 ) -> DataFrame:
     """As-of lookup: left join every fact to the range ``[start, end)`` (an
     ``end`` of NULL is open) that holds its ``time``; ranges must not
@@ -77,11 +76,7 @@ def range_lookup(
     Each range is copied into the time buckets it overlaps, so the join is an
     equi-join on the bucket plus the range test, never a nested loop over all
     ranges.  Open ranges are cut at the latest fact time (one aggregate).
-    The copied ranges are broadcast when their number is within
-    ``max_range_rows``.
     """
-    from tidemark.operators.lookup import bounded_broadcast
-
     secs = F.unix_micros(time) / 1_000_000
     f = facts.withColumn("_t", time).withColumn("_bk", F.floor(secs / bucket_seconds).cast("long"))
     latest = f.agg(F.max("_t")).first()[0]
@@ -89,7 +84,6 @@ def range_lookup(
     stop = F.coalesce(F.unix_seconds(F.col(end)) - 1, F.unix_seconds(F.lit(latest).cast("timestamp")), F.unix_seconds(F.col(start)))
     last_b = F.floor(stop / bucket_seconds).cast("long")
     r = ranges.withColumn("_bk", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))))
-    r = bounded_broadcast(r, max_range_rows)
     cond = (f["_bk"] == r["_bk"]) & (f["_t"] >= r[start]) & (r[end].isNull() | (f["_t"] < r[end]))
     return f.join(r, cond, "left").drop("_t", "_bk")
 

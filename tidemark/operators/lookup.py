@@ -1,24 +1,12 @@
-"""Dimension lookups that broadcast only a side of proven size."""
+"""Dimension lookups that never multiply facts.
+
+No join here asks for a broadcast: Spark decides by the size it knows or, in
+adaptive execution, has measured.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# rows a dimension may have to be shipped to every task
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(dim)`` if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (already projected)
-    dimension; above the bound the plain DataFrame is returned and the
-    planner falls back to a shuffle join, which adaptive execution may still
-    turn into a broadcast once it has measured the real size.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
 
 
 def one_row_per_key(dim: DataFrame, key: str | list[str]) -> DataFrame:
@@ -27,6 +15,6 @@ def one_row_per_key(dim: DataFrame, key: str | list[str]) -> DataFrame:
     return dim.dropDuplicates(keys)
 
 
-def lookup(fact: DataFrame, dim: DataFrame, on: str | list[str], max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:
     """Left join ``fact`` to ``dim`` with exactly one output row per fact row."""
-    return fact.join(bounded_broadcast(one_row_per_key(dim, on), max_rows), on=on, how="left")
+    return fact.join(one_row_per_key(dim, on), on=on, how="left")

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.lookup import bounded_broadcast, one_row_per_key
+from tidemark.operators.lookup import one_row_per_key
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.tables import load_table
@@ -57,6 +57,11 @@ def ad_blacklist_report(clicks: DataFrame, limit: int = 30, batch_seconds: int =
         .groupBy("day", "user_id", "ad_id", "batch")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return bans_from_counts(per_batch, limit)
+
+
+def bans_from_counts(per_batch: DataFrame, limit: int) -> DataFrame:
+    """Users and the first batch in which their clicks ``n`` on one ad in one day add up to ``limit``."""
     w = Window.partitionBy("day", "user_id", "ad_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
     reached = per_batch.withColumn("cum", F.sum("n").over(w)).where(F.col("cum") >= limit)
     return reached.groupBy("user_id").agg(F.min("batch").alias("banned_batch"))
@@ -111,7 +116,7 @@ def trend_points_json(trend: DataFrame) -> DataFrame:
 def clicks_with_city(clicks: DataFrame, cities: DataFrame) -> DataFrame:
     """Inner join of clicks (batch or stream) to the static city dimension on
     the city text; unknown cities drop."""
-    dim = bounded_broadcast(one_row_per_key(cities.select("city_id", "city_name", "area"), "city_name"))
+    dim = one_row_per_key(cities.select("city_id", "city_name", "area"), "city_name")
     return clicks.drop("area").join(dim, clicks["city"] == dim["city_name"]).select(
         "partition", "offset", "event_time", "user_id", "ad_id", "city_id", "city_name", "area"
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import java_string_hash
 from tidemark.operators.joins import range_lookup
-from tidemark.operators.lookup import bounded_broadcast
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.running import DEFAULT_BUCKET_ROWS, running, seq_bucket
 from tidemark.session import run_folder, use_utc
@@ -60,7 +59,7 @@ def first_readings(readings: DataFrame) -> DataFrame:
 def rolling_max_report(readings: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Running maximum; the other field (ts) stays that of the first reading."""
     out = running(readings, ["sensor_id"], ["seq"], {"vc_max": ("max", F.col("vc"))}, seq_bucket("seq", bucket_rows))
-    firsts = bounded_broadcast(first_readings(readings).select("sensor_id", "first_ts"))
+    firsts = first_readings(readings).select("sensor_id", "first_ts")
     return out.join(firsts, "sensor_id").select("seq", "sensor_id", "first_ts", "vc_max")
 
 

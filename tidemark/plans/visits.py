@@ -13,7 +13,7 @@ from tidemark.functions.json import encode_tagged
 from tidemark.functions.lists import ids_or_skip
 from tidemark.functions.remarks import share_remark
 from tidemark.functions.udfs import split_words
-from tidemark.operators.lookup import bounded_broadcast, lookup, one_row_per_key
+from tidemark.operators.lookup import lookup, one_row_per_key
 from tidemark.operators.ranking import top_k, top_n_per_group
 from tidemark.operators.sequence import adjacent_pairs
 from tidemark.session import use_utc
@@ -143,8 +143,8 @@ def area_top_products_report(
     clicks = visits.where(F.col("click_product_id") > NO_ID).select(
         F.col("click_product_id").alias("product_id"), "city_id"
     )
-    prod = bounded_broadcast(one_row_per_key(products.select("product_id", "product_name"), "product_id"))
-    city = bounded_broadcast(one_row_per_key(cities.select("city_id", "city_name", "area"), "city_id"))
+    prod = one_row_per_key(products.select("product_id", "product_name"), "product_id")
+    city = one_row_per_key(cities.select("city_id", "city_name", "area"), "city_id")
     per_city = (
         clicks.join(prod, "product_id")
         .join(city, "city_id")
@@ -185,9 +185,11 @@ def visit_city_lookup_report(visits: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def visit_sample_report(visits: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Bernoulli sample without replacement; the same seed on the same input
-    layout gives the same rows."""
-    return visits.select(*RAW_VISIT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample without replacement of a table read from files.  A
+    hash of the seed and a row's place in its file decides, so the same files
+    give the same rows however Spark splits them."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return visits.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000)).select(*RAW_VISIT_COLUMNS)
 
 
 def search_keyword_report(visits: DataFrame) -> DataFrame:

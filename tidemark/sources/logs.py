@@ -52,8 +52,8 @@ def parse_flow_log(lines: DataFrame, col: str = "line") -> DataFrame:
     fields or non-integer traffic are skipped.
     """
     f = F.split(F.col(col), "\t")
-    up = _integer(F.element_at(f, -3))
-    down = _integer(F.element_at(f, -2))
+    up = _integer(F.try_element_at(f, F.lit(-3)))
+    down = _integer(F.try_element_at(f, F.lit(-2)))
     rows = lines.select(
         F.trim(F.get(f, 1)).alias("phone"), up.alias("up"), down.alias("down"), (F.size(f) >= 7).alias("_wide")
     )

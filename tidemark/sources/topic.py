@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import path_exists
+
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -142,11 +144,15 @@ def decode_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_topic(records: DataFrame, topic: str, servers: str | None = None, landed_path: str | None = None) -> None:
     """Write ``key``/``value`` records (text or binary) to ``topic``: through
     the broker connector when ``servers`` is given, else as landed envelope
-    files with the same columns a topic read returns."""
-    out = records.select(
-        F.lit(topic).alias("topic"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-    )
+    files with the same columns a topic read returns.  Landed records get
+    offsets above those already in ``landed_path`` and the time of writing."""
+    pairs = records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if servers:
-        out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
-    else:
-        out.write.mode("append").parquet(landed_path)
+        pairs.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        return
+    spark, last = records.sparkSession, None
+    if path_exists(spark, landed_path):
+        last = spark.read.schema(ENVELOPE_SCHEMA).parquet(landed_path).agg(F.max("offset")).first()[0]
+    offset = F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)
+    columns = {"topic": F.lit(topic), "partition": F.lit(0), "offset": offset, "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
+    pairs.withColumns(columns).select(ENVELOPE_SCHEMA.fieldNames()).write.mode("append").parquet(landed_path)
