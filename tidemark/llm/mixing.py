@@ -90,7 +90,7 @@ def mix_sources(
 
     ranges = drawn.groupBy("source", "source_key", "range").agg(F.sum("size").alias("size"))
     sizes = ranges.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
-    targets = _targets(sizes, weights, most_passes).withColumn("passes", F.floor(F.col("target") / F.col("source_size")))
+    targets = _targets(sizes, weights, most_passes).withColumn("passes", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
     targets = targets.withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")).drop("source")
     so_far = F.sum("size").over(Window.partitionBy("source_key").orderBy("range"))
     edges = (
