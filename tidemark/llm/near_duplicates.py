@@ -35,6 +35,8 @@ from tidemark.llm.words import Words, mix, slices, window_hashes
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import load_table
 
+#: Shingles that more texts under one key have in common are not joined on.
+USUAL_TEXTS = 128
 CHUNKS = 10
 CHUNK_SYMBOLS = 5
 _SYMBOLS = CHUNKS * CHUNK_SYMBOLS
@@ -134,7 +136,15 @@ def _further_links(entries: DataFrame, found: DataFrame, sets: DataFrame, percen
     # of two texts apart at least one is not linked with the first; if neither is, the pair is looked at once
     rows = members.select("first", "doc", "component", "size", "common", (~joined).alias("open"), "besides")
     apart = "component_a <> component_b and (not open_b or a > b)"
-    shingles = rows.withColumn("shingle", F.explode("besides")).drop("besides")
+    shingles = rows.select("first", "doc", F.explode("besides").alias("shingle"))
+    # a shingle that very many have besides the first text counts as if the first text had it too
+    usual = shingles.groupBy("first", "shingle").count().where(F.col("count") > USUAL_TEXTS).select("first", "shingle")
+    usual_of = shingles.join(usual, ["first", "shingle"]).groupBy("first", "doc").agg(F.count("*").alias("more"))
+    rows = cut_lineage(
+        rows.join(usual_of, ["first", "doc"], "left").select("first", "doc", "component", "size", (F.col("common") + F.coalesce("more", F.lit(0))).alias("common"), "open", "besides")
+    )
+    shingles = rows.withColumn("shingle", F.explode("besides")).drop("besides").join(usual, ["first", "shingle"], "left_anti")
+    shingles = shingles.select("first", "doc", "component", "size", "common", "open", "shingle")
     both = side(shingles.where("open"), "a").join(side(shingles, "b"), ["first", "shingle"]).where(apart)
     sharing = both.groupBy("a", "b", "size_a", "size_b", "common_a", "common_b", "first").agg(F.count("*").alias("more"))
     sharing = sharing.withColumn("common", F.least("common_a", "common_b") + F.col("more")).where(_linked(percent))
