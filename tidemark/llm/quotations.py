@@ -17,18 +17,21 @@ from tidemark.session import cut_lineage
 _MARKS = r"^((?:[ \t]?>)*+)[ \t]?"
 
 
-def _passages(text: Column) -> tuple[Column, ...]:
-    """Steps from a text to its passages: lines, their levels, first lines of runs, runs."""
-    lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
-    levels = F.transform("lines", lambda line: F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"[^>]", "")))
-    firsts = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda at: (at == 1) | (F.element_at("levels", at) != F.element_at("levels", F.greatest(at - 1, F.lit(1)))))
+def _passages(text: Column) -> Column:
+    """The runs of lines of one quoting level, as an array of ``level`` and ``text``."""
+    lines = F.transform(
+        F.split(F.coalesce(text, F.lit("")), r"\r?\n"),
+        lambda line: F.struct(
+            F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"[^>]", "")).alias("level"), F.regexp_replace(line, _MARKS, "").alias("text")
+        ),
+    )
 
-    def run(at: Column, number: Column) -> Column:
-        after = F.coalesce(F.get("firsts", number + 1), F.size("lines") + 1)
-        words = F.transform(F.slice("lines", at, after - at), lambda line: F.regexp_replace(line, _MARKS, ""))
-        return F.struct(F.element_at("levels", at).alias("level"), F.array_join(words, "\n").alias("text"))
+    def add(runs: Column, line: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(line["level"].alias("level"), F.concat(last["text"], F.lit("\n"), line["text"]).alias("text"))
+        return F.when(last["level"] == line["level"], F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(line)))
 
-    return lines, levels, firsts, F.transform("firsts", run)
+    return F.aggregate(lines, F.array().cast("array<struct<level: int, text: string>>"), add)
 
 
 def _digest(text: Column) -> Column:
@@ -38,18 +41,16 @@ def _digest(text: Column) -> Column:
 
 
 def _ancestry(parents: DataFrame) -> DataFrame:
-    """First ancestor and number of ancestors of each message with a parent; the reach doubles every round."""
-    above = cut_lineage(parents.select("message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).cast("long").alias("depth")))
-    total = above.agg(F.sum("depth")).first()[0]
-    while True:
-        further = above.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("next"), F.col("depth").alias("more"))
-        above = cut_lineage(
-            above.join(further, "conversation_id", "left")
-            .select("message_id", F.coalesce("next", "conversation_id").alias("conversation_id"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    """First ancestor and number of ancestors of each message with a parent.
+    The reach doubles every round, and only messages that have not reached their first ancestor go on."""
+    above = cut_lineage(parents.select("message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")))
+    while not above.where("not done").isEmpty():
+        further = above.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("next"), F.col("depth").alias("more"), F.col("done").alias("end"))
+        moved = above.where("not done").join(further, "conversation_id", "left").select(
+            "message_id", F.coalesce("next", "conversation_id").alias("conversation_id"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("end", F.lit(True)).alias("done")
         )
-        before, total = total, above.agg(F.sum("depth")).first()[0]
-        if total == before:
-            return above
+        above = cut_lineage(above.where("done").union(moved))
+    return above.drop("done")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -62,10 +63,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     answered.  A message without words, quotations or an id starts its own
     conversation; rows that share an id share their parent.
     """
-    parsed = messages.select(F.col("message_id").cast("long").alias("message_id"), "text")
-    for name, step in zip(("lines", "levels", "firsts", "passages"), _passages(F.col("text"))):
-        parsed = parsed.withColumn(name, step)
-    parsed = parsed.select("message_id", "passages")
+    parsed = cut_lineage(messages.select(F.col("message_id").cast("long").alias("message_id"), _passages(F.col("text")).alias("passages")))
     marked = parsed.where("message_id is not null").select("message_id", F.explode("passages").alias("passage")).select(
         "message_id", F.col("passage.level").alias("level"), _digest(F.col("passage.text")).alias("digest")
     ).where("digest is not null")
