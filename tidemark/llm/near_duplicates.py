@@ -8,9 +8,10 @@ The signature is split into ``CHUNKS`` chunks.  If two signatures differ in
 fewer than ``2 * CHUNKS`` symbols, some chunk differs in at most one of them
 (pigeonhole), so a text is indexed under every chunk with each one of its
 symbols left out: all pairs below that distance share a key.  At a similarity of 0.8 a
-pair shares no key at all about twice in a million.
+pair shares no key at all about once in a million.
 
-Keys only propose pairs.  Links are confirmed on the full shingle sets.
+Keys only propose pairs.  Those whose signatures differ in more than half of
+their symbols are left out; links are confirmed on the full shingle sets.
 Texts with the same set are joined beforehand, by a digest of the set.
 
 A key may hold thousands of near copies of one text.  Each of them is compared
@@ -37,8 +38,8 @@ from tidemark.sources.tables import load_table
 
 #: Shingles that more texts under one key have in common are not joined on.
 USUAL_TEXTS = 128
-CHUNKS = 10
-CHUNK_SYMBOLS = 5
+CHUNKS = 13
+CHUNK_SYMBOLS = 6
 _SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 _FACTORS = mix(np.arange(1, _SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -109,6 +110,20 @@ def _linked(percent: int, common: str = "common") -> Column:
     return (100 + percent) * F.col(common) >= percent * (F.col("size_a") + F.col("size_b"))
 
 
+def _near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose signatures agree in at least half of their symbols."""
+    for batch in batches:
+        if len(batch):
+            of_a, of_b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _SYMBOLS) for c in ("of_a", "of_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(2 * (of_a == of_b).sum(axis=1) >= _SYMBOLS))
+
+
+def _near(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    left = signatures.select(F.col("doc").alias("a"), F.col("signature").alias("of_a"))
+    right = signatures.select(F.col("doc").alias("b"), F.col("signature").alias("of_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(_near_rows, "a long, b long")
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` with the sizes of both full sets and of what they have in common."""
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
@@ -117,7 +132,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", *sizes)
 
 
-def _further_links(entries: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _further_links(entries: DataFrame, found: DataFrame, sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Links between texts under one key that its hub has left in different components."""
     labels = found.withColumnRenamed("node", "doc")
     labelled = entries.join(labels, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
@@ -126,37 +141,44 @@ def _further_links(entries: DataFrame, found: DataFrame, sets: DataFrame, percen
 
     of_first = sets.select(F.col("doc").alias("first"), F.col("shingles").alias("of_first"))
     members = members.join(sets, "doc").join(of_first, "first")
-    sizes = [F.size("shingles").alias("size"), F.size("of_first").alias("size_first"), F.size(F.array_intersect("shingles", "of_first")).alias("common")]
-    members = cut_lineage(members.select("first", "doc", "component", *sizes, F.array_except("shingles", "of_first").alias("besides")))
-    joined = (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("size_first"))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("first", F.col("doc").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "common", "open")], *rows.columns[6:])
+    common = F.size(F.array_intersect("shingles", "of_first"))
+    joined = (100 + percent) * common >= percent * (F.size("shingles") + F.size("of_first"))
+    members = members.select(
+        "first", "doc", "component", F.size("shingles").alias("size"), common.alias("common"), (~joined).alias("open"), F.array_except("shingles", "of_first").alias("besides")
+    )
+    members = cut_lineage(members.repartition("first", "doc"))
 
-    # of two texts apart at least one is not linked with the first; if neither is, the pair is looked at once
-    rows = members.select("first", "doc", "component", "size", "common", (~joined).alias("open"), "besides")
-    apart = "component_a <> component_b and (not open_b or a > b)"
-    shingles = rows.select("first", "doc", F.explode("besides").alias("shingle"))
     # a shingle that very many have besides the first text counts as if the first text had it too
+    shingles = members.select("first", "doc", F.explode("besides").alias("shingle"))
     usual = shingles.groupBy("first", "shingle").count().where(F.col("count") > USUAL_TEXTS).select("first", "shingle")
-    usual_of = shingles.join(usual, ["first", "shingle"]).groupBy("first", "doc").agg(F.count("*").alias("more"))
-    rows = cut_lineage(
-        rows.join(usual_of, ["first", "doc"], "left").select("first", "doc", "component", "size", (F.col("common") + F.coalesce("more", F.lit(0))).alias("common"), "open", "besides")
-    )
-    shingles = rows.withColumn("shingle", F.explode("besides")).drop("besides").join(usual, ["first", "shingle"], "left_anti")
-    shingles = shingles.select("first", "doc", "component", "size", "common", "open", "shingle")
-    both = side(shingles.where("open"), "a").join(side(shingles, "b"), ["first", "shingle"]).where(apart)
-    sharing = both.groupBy("a", "b", "size_a", "size_b", "common_a", "common_b", "first").agg(F.count("*").alias("more"))
-    sharing = sharing.withColumn("common", F.least("common_a", "common_b") + F.col("more")).where(_linked(percent))
-
+    usual_of = shingles.join(usual, ["first", "shingle"]).groupBy("first", "doc").agg(F.collect_list("shingle").alias("usual"))
+    rows = members.join(usual_of, ["first", "doc"], "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
+    rows = rows.withColumn("common", F.col("common") + F.size("usual")).withColumn("besides", F.sort_array(F.array_except("besides", "usual")))
+
+    # linked texts share at least this many of the rest; in sorted order one of these is early enough in both
+    shared = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100).cast("int") - F.col("common"))
+    early = F.slice("besides", F.lit(1), F.greatest(F.lit(0), F.size("besides") - shared + 1))
+    rows = cut_lineage(rows.select("first", "doc", "component", "size", "common", "open", early.alias("early")))
+
+    def pairs_on(of_open: DataFrame, of_any: DataFrame, on: str) -> DataFrame:
+        """Of two texts apart at least one is not linked with the first; if neither is, the pair is looked at once."""
+        columns = ["doc", "component", "size", "common", "open"]
+        left = of_open.where("open").select("first", on, *[F.col(c).alias(f"{c}_a") for c in columns])
+        right = of_any.select("first", on, *[F.col(c).alias(f"{c}_b") for c in columns])
+        return left.join(right, ["first", on]).where("component_a <> component_b and (not open_b or doc_a > doc_b)")
+
+    early_rows = rows.withColumn("shingle", F.explode("early"))
+    sharing = pairs_on(early_rows, early_rows, "shingle").where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+
+    # what both have in common with the first text can be enough if one is much smaller
     least, most = F.ceil(F.col("size") * percent / 100).cast("int"), F.floor(F.col("common") * (100 + percent) / percent - F.col("size")).cast("int")
-    smaller = rows.drop("besides").where("open").withColumn("least", least).withColumn("most", most).where("least <= most")
-    smaller = side(smaller.withColumn("size_b", F.explode(F.sequence("least", "most"))), "a").drop("least", "most")
-    smaller = smaller.join(side(rows.drop("besides"), "b"), ["first", "size_b"]).where("component_a <> component_b")
-    smaller = smaller.withColumn("common", F.least("common_a", "common_b")).where(_linked(percent))
+    sized = rows.withColumn("other_size", F.col("size"))
+    smaller = rows.withColumn("least", least).withColumn("most", most).where("least <= most").withColumn("other_size", F.explode(F.sequence("least", "most")))
+    smaller = pairs_on(smaller, sized, "other_size").withColumn("common", F.least("common_a", "common_b")).where(_linked(percent))
 
-    pairs = sharing.select("a", "b").union(smaller.select("a", "b")).distinct()
-    return members.where(joined).select(F.col("doc").alias("a"), F.col("first").alias("b")).union(_compared(pairs, sets).where(_linked(percent)).select("a", "b"))
+    pairs = sharing.select("doc_a", "doc_b").union(smaller.select("doc_a", "doc_b")).toDF("a", "b").distinct()
+    confirmed = _compared(_near(pairs, signatures), sets).where(_linked(percent)).select("a", "b")
+    return members.where("not open").select(F.col("doc").alias("a"), F.col("first").alias("b")).union(confirmed)
 
 
 def near_duplicate_groups(
@@ -181,9 +203,9 @@ def near_duplicate_groups(
     sets = cut_lineage(texts.join(entries.select("doc").distinct(), "doc", "left_semi").mapInArrow(_set_rows(shingle_words), "doc long, shingles array<long>"))
 
     with_hub = entries.where("doc <> hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct()
-    links = cut_lineage(_compared(with_hub, sets).where(_linked(percent)).select("a", "b"))
+    links = cut_lineage(_compared(_near(with_hub, heads), sets).where(_linked(percent)).select("a", "b"))
     found = components(links)
-    further = cut_lineage(_further_links(entries, found, sets, percent))
+    further = cut_lineage(_further_links(entries, found, sets, heads, percent))
     if not further.isEmpty():
         found = components(links.union(further))
     heads_found = classes.join(found.withColumnRenamed("node", "first"), "first", "left")
