@@ -147,6 +147,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert contamination.find_contamination(given, test.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [6, 7, 8, 9])
+def test_benchmark_passages_with_regular_changes_are_found(spark, every):
+    draw = random.Random(every)
+    words = [f"w{i}" for i in range(500)]
+    items = [draw.choices(words, k=40) for _ in range(20)]
+    texts = [" ".join(f"new{i}" if i % every == row % every else word for i, word in enumerate(item)) for row, item in enumerate(items)]
+    # words added in the middle of an item leave both halves far apart
+    texts.append(" ".join([*items[0][:20], *(f"more{i}" for i in range(30)), *items[0][20:]]))
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    test = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contamination.find_contamination(given, test).collect()}
+    assert set(found) == {*((i, i) for i in range(20)), (20, 0)}
+    assert found.pop((20, 0)) == (80 - 30) / 80 and min(found.values()) > 0.7
+
+
 def test_main_text_without_templates(spark):
     def page(number: int, article: bool) -> str:
         body = f"<h1>Title {number}</h1><p>Text &amp; more\n of {number}<br>line<p>Same words everywhere"

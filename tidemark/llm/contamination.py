@@ -1,12 +1,11 @@
 """Training texts that hold passages of a benchmark, also edited ones.
 
 Words are compared without case and punctuation.  Every run of ``SEED_WORDS``
-words of a test item is a possible seed.  The corpus is read once to count how many
-texts hold each seed; out of every ``SEED_STRIDE`` neighbouring seeds of an item the
-rarest is kept, so ordinary phrases rarely serve as seeds and no part of an
-item is left without one.  A second pass joins texts and items on the seeds
-and aligns each item with the text around them (Smith and Waterman), which
-tolerates changed, added and missing words.
+words of a test item is a seed, so an edited copy is found if any such run of it is
+unchanged.  One pass joins texts and items on the seeds and aligns each item
+with the text around them (Smith and Waterman), which tolerates changed, added
+and missing words.  Ordinary phrases are seeds too; where the text around one has
+too few of the item's words for the least score, no alignment is needed.
 
 The items are read in blocks of about ``BLOCK_WORDS`` words.  Only such a block
 is sent to the tasks; a larger benchmark takes more passes, not more memory.
@@ -27,7 +26,6 @@ from tidemark.llm.words import slices
 from tidemark.sources.tables import load_table
 
 SEED_WORDS = 4
-SEED_STRIDE = 6
 BLOCK_WORDS = 1_000_000
 LEAST_SCORE = 0.5
 #: Alignment scores of an equal word, a changed word and an added or missing word.
@@ -65,16 +63,6 @@ class ItemBlock:
         at = np.minimum(np.searchsorted(self.seeds, runs[maybe]), len(self.seeds) - 1)
         return maybe[self.seeds[at] == runs[maybe]]
 
-    def rarest(self, frequency: dict[int, int]) -> ItemBlock:
-        """The block with only the rarest of every ``SEED_STRIDE`` neighbouring seeds of each item."""
-        counts = np.array([frequency.get(int(s), 0) for s in self.seeds.view(np.int64)])
-        order = np.lexsort((self.places, counts, self.places // SEED_STRIDE, self.items))
-        groups = np.stack([self.items[order], self.places[order] // SEED_STRIDE])
-        first = np.ones(len(order), bool)
-        first[1:] = (np.diff(groups, axis=1) != 0).any(axis=0)
-        kept = order[first]
-        return ItemBlock.of(self.ids, self.words, self.seeds[kept], self.items[kept], self.places[kept])
-
 
 def _read_block(rows: list) -> ItemBlock | None:
     ids, words, seeds, items, places = [], [], [], [], []
@@ -105,35 +93,22 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best / (EQUAL * len(item)), end
 
 
-def _seed_counts(block):
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(block.value.seeds), np.int64)
-        for batch in batches:
-            for words in slices(batch.column("text")):
-                runs, bounds = words.windows(SEED_WORDS)
-                at = block.value.hits(runs)
-                row = np.searchsorted(bounds, at, side="right")
-                seeds = np.searchsorted(block.value.seeds, runs[at])
-                np.add.at(counts, np.unique(np.stack([row, seeds]), axis=1)[1].astype(np.int64), 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(block.value.seeds[seen].view(np.int64)), pa.array(counts[seen])], ["seed", "texts"])
-
-    return task
-
-
-def _best_alignments(block: ItemBlock, text: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int, float, int]]:
-    """Item number, score and end of the best place of each item that has a seed in one text."""
+def _best_alignments(block: ItemBlock, text: np.ndarray, at: np.ndarray, seeds: np.ndarray, least_score: float) -> Iterator[tuple[int, float, int]]:
+    """Item number, score and end of the best place of each item that has a seed in one text and can reach ``least_score``."""
     low, high = np.searchsorted(block.seeds, seeds), np.searchsorted(block.seeds, seeds, side="right")
     spread = np.repeat(np.arange(len(at)), high - low)
     entry = np.arange(len(spread)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[spread]
     items, begins = block.items[entry], at[spread] - block.places[entry]
     for item in np.unique(items):
         words, starts = block.words[item], np.unique(begins[items == item])
-        margin, best = len(words) // 2 + 2, (0.0, 0)
+        # more added words than this cost too much for the least score
+        margin, best = int(EQUAL * len(words) * (1 - least_score) / GAP) + 1, (0.0, 0)
         for near in np.split(starts, np.flatnonzero(np.diff(starts) > margin) + 1):
             first = max(0, int(near[0]) - margin)
-            score, end = align(words, text[first : int(near[-1]) + len(words) + margin])
-            best = max(best, (score, first + end))
+            around = text[first : int(near[-1]) + len(words) + margin]
+            if np.isin(words, around).sum() >= least_score * len(words):
+                score, end = align(words, around)
+                best = max(best, (score, first + end))
         yield int(item), *best
 
 
@@ -148,7 +123,7 @@ def _matches(block, least_score: float):
                 for row in np.unique(rows):
                     own = at[rows == row]
                     text = words.hashes[words.bounds[row] : words.bounds[row + 1]]
-                    for item, score, end in _best_alignments(block.value, text, own - bounds[row], runs[own]):
+                    for item, score, end in _best_alignments(block.value, text, own - bounds[row], runs[own], least_score):
                         if score >= least_score:
                             found.append((words.rows.start + int(row), block.value.ids[item], score, end))
             rows, items, scores, ends = zip(*found) if found else ((),) * 4
@@ -179,9 +154,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         block = _read_block(wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect())
         if block is None:
             continue
-        counted = texts.mapInArrow(_seed_counts(spark.sparkContext.broadcast(block)), "seed long, texts long")
-        frequency = {row["seed"]: row["texts"] for row in counted.groupBy("seed").agg(F.sum("texts").alias("texts")).collect()}
-        sent = spark.sparkContext.broadcast(block.rarest(frequency))
+        sent = spark.sparkContext.broadcast(block)
         found.append(texts.mapInArrow(_matches(sent, least_score), "doc long, item_id long, score double, end_word long"))
     schema = "doc long, item_id long, score double, end_word long"
     return (reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)).withColumnRenamed("doc", id_col)
