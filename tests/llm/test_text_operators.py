@@ -129,6 +129,15 @@ def test_languages_are_told_apart(spark):
     assert [(r.lang_pred, r.lang_score) for r in found if r.doc_id >= 900] == [("und", 0.0)] * 2
 
 
+def test_copies_count_once_in_the_language_sample(spark, monkeypatch):
+    fitted, fit = [], language._follow_the_leader
+    monkeypatch.setattr(language, "_follow_the_leader", lambda vectors, labels, classes: fitted.extend(labels) or fit(vectors, labels, classes))
+    rows = [("kala moro", "xa")] * 300 + [(f"tiki {i}", "xa") for i in range(4)] + [(f"gloft {i}", "xb") for i in range(30)]
+    language.fit_language(spark.createDataFrame(rows, "text string, lang string"), sample_per_language=10)
+    # four in five of the 5 and 10 texts drawn
+    assert len(fitted) == 12
+
+
 def test_edited_benchmark_passages_are_found(spark):
     draw = random.Random(8)
     words = [f"w{i}" for i in range(500)]

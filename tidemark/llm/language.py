@@ -3,7 +3,7 @@
 Features are TF-IDF weights of hashed character n-grams.  Document
 frequencies are counted over all training texts.  The weights are fitted with
 the follow-the-regularised-leader rule, whose L1 part keeps them sparse and
-whose L2 part keeps them small, on at most ``SAMPLE_PER_LANGUAGE`` texts of each
+whose L2 part keeps them small, on at most ``SAMPLE_PER_LANGUAGE`` different texts of each
 language.  A part of that sample is left out of the fit and sets the
 temperature that turns margins into probabilities.
 """
@@ -133,12 +133,12 @@ def fit_language(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     # ids and draws first, so that only the chosen texts are turned into vectors
     drawn = known.select("lang", draw.alias("draw")).distinct().withColumn("place", place).where(F.col("place") <= sample_per_language)
-    sample = known.withColumn("draw", draw).join(F.broadcast(drawn.select("lang", "draw")), ["lang", "draw"]).select("lang", "text")
+    sample = known.withColumn("draw", draw).join(F.broadcast(drawn.select("lang", "draw")), ["lang", "draw"]).dropDuplicates(["lang", "draw"]).select("lang", "text")
     rows = sample.mapInArrow(_sample_vectors(idf), "lang string, features array<int>, shares array<float>").toPandas()
     languages = sorted(set(rows["lang"]))
     if not languages:
         return LanguageModel([], idf, np.zeros((1 << BITS, 0)))
-    rows = rows.iloc[np.lexsort(([f.sum() for f in rows["shares"]], rows["lang"]))]
+    rows = rows.iloc[np.lexsort(([np.sum(f) for f in rows["shares"]], rows["lang"]))]
     labels = np.searchsorted(np.array(languages, object), rows["lang"].to_numpy(object))
     vectors = [(np.asarray(f, np.int64), np.asarray(s, float)) for f, s in zip(rows["features"], rows["shares"])]
     aside = np.arange(len(labels)) % 5 == 4
