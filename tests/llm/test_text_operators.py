@@ -189,6 +189,24 @@ def test_main_text_without_templates(spark):
     assert texts[50] == texts[51] == ("", 0) and texts[None] == ("alone", 5)
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body><main><p>{}</p></main><section class='comments'><article>Nice</article></section><aside><article>Next</article></aside></body>",
+        "<body><main><p>{}</p><section class='comments'><article>Nice</article></section></main><div><article>Next</article></div></body>",
+        "<body><div><p>{}</p></div><section class='comments'><article>Nice</article></section></body>",
+        "<html class='cookie'><body class='right-sidebar'><article><p>{}</p></article></body></html>",
+        "<body><div class='right-sidebar'><article><p>{}</p></article><div class='sidebar'>Links</div></div></body>",
+        "<body><div class='has-banner'><main><p>{}</p></main></div></body>",
+        "<body><form id='page'><article class='post related'><p>{}</p></article></form></body>",
+        "<body><article><main><p>{}</p></main></article></body>",
+    ],
+)
+def test_main_text_among_asides(html):
+    text = "The text of the page, which is longer than what stands around it."
+    assert pages.Page(html.format(text)).main_text(set()) == text
+
+
 def test_neighbours_against_all_products(spark):
     draw = np.random.default_rng(6)
     centres = draw.normal(size=(40, 16))

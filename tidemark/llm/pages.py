@@ -8,8 +8,9 @@ syndicated text is not mistaken for a menu; paragraphs and headings inside an
 article are never counted.
 
 Elements whose tag or class names them as menu, advert, comment section and
-the like go as well; that covers hosts with few pages.  If an article is
-marked, its text is the result, else all that is left of the page.
+the like go as well; that covers hosts with few pages.  A name says nothing of an
+element that holds the main text, such as a wrapper named after its layout.  If an
+article is marked, its text is the result, else all that is left of the page.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ class Page(HTMLParser):
         self.pieces: list[str | None] = []
         self.tags: list[str] = []
         self.aside: list[bool] = []
+        self.named: list[bool] = []
+        self.parents: list[int] = []
         self.inside: list[bool] = []
         self.first: list[int] = []
         self.last: list[int] = []
@@ -58,6 +61,7 @@ class Page(HTMLParser):
         self.close()
         while self.open:
             self._end()
+        self._keep_main()
 
     def _end(self) -> None:
         self.last[self.open.pop()] = len(self.pieces)
@@ -82,9 +86,14 @@ class Page(HTMLParser):
             return
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
         within = bool(self.open) and (self.inside[self.open[-1]] or self.tags[self.open[-1]] == "article")
+        self.parents.append(self.open[-1] if self.open else -1)
         self.open.append(len(self.tags))
         self.tags.append(tag)
-        self.aside.append(tag in ASIDE_TAGS or tag == "header" and not within or bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)))
+        by_tag = tag in ASIDE_TAGS or tag == "header" and not within
+        by_name = tag not in ("html", "body", "main") and bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
+        self.aside.append(by_tag or by_name)
+        # some sites wrap the whole page in a form
+        self.named.append(not by_tag or tag == "form")
         self.inside.append(within)
         self.first.append(len(self.pieces))
         self.last.append(-1)
@@ -120,10 +129,49 @@ class Page(HTMLParser):
             at = max(at, high)
         return "\n".join(line for block in [*blocks, now] if (line := " ".join("".join(block).split())))
 
+    def _marks(self, at: int) -> list[int]:
+        """The element and those around it that are marked as aside."""
+        found = []
+        while at >= 0:
+            if self.aside[at]:
+                found.append(at)
+            at = self.parents[at]
+        return found
+
+    def _main(self) -> list[int]:
+        """The main element, if it has text."""
+        found = [at for at, tag in enumerate(self.tags) if tag == "main"][:1]
+        return [at for at in found if any(piece and piece.strip() for piece in self.pieces[self.first[at] : self.last[at]])]
+
+    def _keep_main(self) -> None:
+        """Take back marks by name around the main element, and around an article that
+        has the only main heading or more text than all that isn't marked."""
+        main = self._main()
+        for at in main:
+            self._unmark(at)
+        start, end = (self.first[main[0]], self.last[main[0]]) if main else (0, len(self.pieces))
+        hidden = [at for at, tag in enumerate(self.tags) if tag == "article" and not self.inside[at] and start <= self.first[at] < end]
+        hidden = [at for at in hidden if (marks := self._marks(at)) and all(self.named[mark] for mark in marks)]
+        if hidden:
+            texts = {at: self.text(self.first[at], self.last[at]) for at in hidden}
+            longest = max(hidden, key=lambda at: len(texts[at]))
+            heads = [at for at, tag in enumerate(self.tags) if tag == "h1" and start <= self.first[at] < end]
+            own = [at for at in heads if self.first[longest] <= self.first[at] < self.last[longest]]
+            rest = self.text(start, end, [(max(start, self.first[at]), self.last[at]) for at, aside in enumerate(self.aside) if aside and start <= self.first[at] < end])
+            if own == heads != [] or len(texts[longest]) > len(rest):
+                self._unmark(longest)
+
+    def _unmark(self, at: int) -> None:
+        for mark in self._marks(at):
+            self.aside[mark] = not self.named[mark]
+
     def articles(self) -> list[int]:
-        """The outermost articles, or else the main element."""
-        found = [at for at, tag in enumerate(self.tags) if tag == "article" and not self.inside[at] and not self.aside[at]]
-        return found or [at for at, tag in enumerate(self.tags) if tag == "main"][:1]
+        """The outermost articles that aren't aside, of the main element if there is one, or else that element."""
+        main = self._main()
+        start, end = (self.first[main[0]], self.last[main[0]]) if main else (0, len(self.pieces))
+        found = [at for at, tag in enumerate(self.tags) if tag == "article" and not self.inside[at] and not self._marks(at)]
+        # a main element may also lie inside the article
+        return [at for at in found if start <= self.first[at] < end or main and self.first[at] <= start < self.last[at]] or main
 
     def subtrees(self) -> Iterator[tuple[int, int]]:
         """Number and hash of each element that may be part of a template."""
