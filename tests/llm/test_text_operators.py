@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,6 +244,17 @@ def test_ordered_words_are_likelier_than_shuffled_ones(spark):
     assert [tuple(r)[1:] for r in scored.where("doc_id > 900").collect()] == [(0, 0.0, None)] * 2
 
 
+def test_every_word_is_a_training_example():
+    texts = pa.array([" ".join(f"w{i % 7}" for i in range(size)) for size in (3, 50, 1)])
+    model = language_model.WindowModel.fresh(np.ones(1 << language_model.WORD_BITS))
+    seen = 0
+    for turn in range(language_model.ROUNDS):
+        trained = language_model._trained_weights(SimpleNamespace(value=model), turn)
+        (found,) = trained(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+        seen += found.column("value")[-1].as_py()
+    assert seen == 54
+
+
 def test_replies_are_linked_by_quotations(spark):
     # made-up mails; the last one answers a message that is not in the table but quotes the first
     mails = [

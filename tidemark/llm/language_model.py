@@ -27,9 +27,8 @@ from tidemark.sources.tables import load_table
 WORD_BITS = 18
 CLASSES, FREQUENT, WIDTH = 128, 64, 16
 OFFSETS = (-2, -1, 1, 2)
+#: Each round predicts every ``ROUNDS``-th word, starting one word later each time, so all words are training examples.
 ROUNDS = 2
-#: Every eighth word is a training example in each round, a different one each time.
-TRAIN_STRIDE = 8
 BATCH, RATE = 1024, 0.1
 
 
@@ -122,7 +121,7 @@ def _trained_weights(sent, turn: int):
         for batch in batches:
             for words in slices(batch.column("text"), fold_case=True):
                 _, own, near = model.windows(words)
-                chosen = np.arange(turn, len(own), TRAIN_STRIDE)
+                chosen = np.arange(turn, len(own), ROUNDS)
                 for start in range(0, len(chosen), BATCH):
                     part = chosen[start : start + BATCH]
                     model.learn(own[part], near[:, part], squares)
