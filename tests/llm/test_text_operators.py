@@ -268,3 +268,21 @@ def test_replies_are_linked_by_quotations(spark):
     assert found[3] == (1, 2, 3, 2, "Good.\nSee you.")
     assert found[7] == (1, 1, 7, 1, "Me too")
     assert [found[i][:4] for i in (1, 4, 5, 6)] == [(i, 0, i, None) for i in (1, 4, 5, 6)]
+
+
+def test_equal_short_replies_stay_in_their_conversations(spark):
+    # made-up mails: three conversations with the same short answers
+    mails = []
+    for start, topic in ((10, "The roof leaks"), (20, "Lunch is at one"), (30, "The printer is broken")):
+        mails += [
+            (start, topic),
+            (start + 1, f"> {topic}\nThanks"),
+            (start + 2, f">> {topic}\n> Thanks\nYes"),
+            (start + 3, f">>> {topic}\n>> Thanks\n> Yes\nThanks"),
+            (start + 4, f">>>> {topic}\n>>> Thanks\n>> Yes\n> Thanks\nBye {start}"),
+        ]
+    mails.append((40, ">> Lunch is at one\n> Lost words\n\nMe too"))
+    found = {r.message_id: r for r in quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    for start in (10, 20, 30):
+        assert [(found[start + i].conversation_id, found[start + i].depth) for i in range(5)] == [(start, i) for i in range(5)]
+    assert found[40].parent_id == 20
