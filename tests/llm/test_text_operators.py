@@ -286,3 +286,18 @@ def test_equal_short_replies_stay_in_their_conversations(spark):
     for start in (10, 20, 30):
         assert [(found[start + i].conversation_id, found[start + i].depth) for i in range(5)] == [(start, i) for i in range(5)]
     assert found[40].parent_id == 20
+
+
+def test_replies_to_parts_of_a_message_are_linked(spark):
+    # made-up mails: a trimmed reply, one between the paragraphs, and one to a single long line
+    line = "The third floor will be closed for painting until Friday"
+    mails = [
+        (1, f"Hello all,\n\nthe lift is out of order.\n\nPlease use the stairs.\n{line}\nBest wishes"),
+        (2, "Hello all,\n\nthere is cake.\n\nBest wishes"),
+        (3, "> the lift is out of order.\n\nSince when?"),
+        (4, "> Hello all,\n>\n> there is cake.\n\nWhere?\n\n> Best wishes\n\nSame to you"),
+        (5, f"> {line}\nWhich colour?"),
+        (6, ">> the lift is out of order.\n>\n> Since when?\n\nSince Monday"),
+    ]
+    found = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 3}

@@ -9,6 +9,9 @@ message it answers is missing but quotes an earlier one.
 Short messages such as thanks occur in many conversations.  What a message
 quotes tells them apart: words are also compared together with the level below
 them and with all levels below them.
+
+A reply may quote only a part of a message or answer between its paragraphs, so
+paragraphs and long lines are compared as well as whole messages.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from tidemark.session import cut_lineage
 
 _MARKS = r"^((?:[ \t]?>)*+)[ \t]?"
+#: A line of so many characters is compared by itself too.
+LONG_LINE = 40
 
 
 def _passages(text: Column) -> Column:
@@ -45,11 +50,14 @@ def _digest(text: Column) -> Column:
 
 
 def _levels(passages: Column) -> Column:
-    """Each level with words, rising, and the digests of all its words (first) and of its passages."""
+    """Each level with words, rising, and the digests of all its words (first), its paragraphs and its long lines."""
 
     def digests(level: Column) -> Column:
         own = F.transform(F.filter(passages, lambda p: p["level"] == level), lambda p: p["text"])
-        texts = F.array_distinct(F.concat(F.array(F.array_join(own, "\n")), own))
+        whole = F.array_join(own, "\n")
+        paragraphs = F.flatten(F.transform(own, lambda text: F.split(text, r"\n\s*\n")))
+        lines = F.filter(F.split(whole, "\n"), lambda line: F.length(F.trim(line)) >= LONG_LINE)
+        texts = F.array_distinct(F.concat(F.array(whole), own, paragraphs, lines))
         return F.struct(level.alias("level"), F.array_distinct(F.transform(texts, _digest)).alias("digests"))
 
     levels = F.array_sort(F.array_distinct(F.transform(passages, lambda p: p["level"])))
