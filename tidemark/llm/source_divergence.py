@@ -136,15 +136,20 @@ def source_divergence(
     per_term = counted.groupBy("lang", "term").agg(
         F.sum("documents").alias("documents"), F.sum("count").alias("count"), F.sort_array(F.collect_list(F.struct("source", "count"))).alias("uses")
     )
-    per_term.where(F.col("documents") >= least_documents).drop("documents").write.parquet(folder)
-    terms = spark.read.schema("lang string, term string, count long, uses array<struct<source: string, count: long>>").parquet(folder)
+    per_term.where(F.col("documents") >= least_documents).drop("documents").write.parquet(f"{folder}/terms")
+    terms = spark.read.schema("lang string, term string, count long, uses array<struct<source: string, count: long>>").parquet(f"{folder}/terms")
 
     uses = terms.select("lang", "term", F.col("count").alias("in_lang"), F.inline("uses"))
-    langs = terms.groupBy("lang").agg(F.count("*").alias("v"), F.sum("count").alias("lang_n"))
-    sources = (
-        given.select("lang", "source").distinct()
-        .join(uses.groupBy("lang", "source").agg(F.sum("count").alias("n")), ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
-    )
+    totals = terms.groupBy("lang").agg(F.count("*").alias("v"), F.sum("count").alias("lang_n"))
+    named = given.select("lang", "source").distinct()
+    langs = named.groupBy("lang").agg(F.count("*").alias("in_all")).join(totals, "lang", "left").na.fill(0)
+    langs = langs.withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("v") * F.col("in_all") / BLOCK_CELLS)).cast("int")).drop("in_all")
+    # both are read back with a known size, on which Spark bases its choice of join; terms are never dealt by language
+    langs.write.parquet(f"{folder}/langs")
+    langs = spark.read.schema(langs.schema).parquet(f"{folder}/langs")
+    sources = named.join(uses.groupBy("lang", "source").agg(F.sum("count").alias("n")), ["lang", "source"], "left").join(langs, "lang").na.fill(0)
+    sources.write.parquet(f"{folder}/sources")
+    sources = spark.read.schema(sources.schema).parquet(f"{folder}/sources")
 
     favoured = (
         uses.join(sources, ["lang", "source"]).withColumn("p", _share("count", "n")).withColumn("q", _share("in_lang", "lang_n")).where("p > q")
@@ -157,10 +162,9 @@ def source_divergence(
     favoured = favoured.withColumn("rank", F.row_number().over(of_source)).where(F.col("rank") <= top_terms)
 
     # terms used alike in every source are one row, and the rows of a language are spread over blocks
-    blocks = sources.groupBy("lang").agg(F.greatest(F.lit(1), F.ceil(F.max("v") * F.count("*") / BLOCK_CELLS)).cast("int").alias("blocks"))
-    alike = terms.groupBy("lang", "uses").agg(F.count("*").alias("terms")).join(blocks, "lang")
+    alike = terms.groupBy("lang", "uses").agg(F.count("*").alias("terms")).join(langs.select("lang", "blocks"), "lang")
     alike = alike.select("lang", F.expr("cast(pmod(xxhash64(uses), blocks) as int)").alias("block"), F.col("uses.source").alias("sources"), F.col("uses.count").alias("counts"), "terms")
-    everywhere = sources.join(blocks, "lang").select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", "n", "v")
+    everywhere = sources.select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", "n", "v")
     pairs = alike.groupBy("lang", "block").cogroup(everywhere.groupBy("lang", "block")).applyInArrow(_compare_block, "lang string, source string, item string, value long")
     pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(of_source))
     return pairs.select("lang", "source", "part", "item", "value", "rank").unionByName(favoured)
