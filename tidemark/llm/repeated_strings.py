@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.suffixes import Suffixes, prefix_hashes
 from tidemark.llm.words import mix
+from tidemark.session import run_folder
 from tidemark.sources.tables import load_table
 
 STRING_BYTES = 200
@@ -212,6 +213,11 @@ def _cut_rows(with_text: bool):
     return task
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def cut_repeated_strings(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = STRING_BYTES, with_text: bool = True, gathered_parts: int = GATHERED_PARTS
 ) -> DataFrame:
@@ -228,7 +234,7 @@ def cut_repeated_strings(
     own, so each repeats the others; ids may be NULL.  The new columns take
     the place of any of the same name.  An empty table gives an empty result.
     """
-    added = ["n_bytes", "n_removed", "kept_sha256", "spans"]
+    folder, added = run_folder(docs.sparkSession, "strings"), ["n_bytes", "n_removed", "kept_sha256", "spans"]
     rest = {c: f"rest.c{i}" for i, c in enumerate(docs.columns) if c not in (text_col, *added)}
     packed = F.struct(*[F.col(f"`{c}`").alias(at[5:]) for c, at in rest.items()], F.lit(0).alias("none"))
     texts = docs.select(F.col(f"`{text_col}`").cast("binary").alias("text"), packed.alias("rest"), F.xxhash64(f"`{id_col}`", f"`{text_col}`").alias("row"))
@@ -237,7 +243,9 @@ def cut_repeated_strings(
     parts = texts.where(F.col("n_bytes") >= size).select("row", "text").mapInArrow(_part_rows(size), _PART)
 
     counted = parts.groupBy("anchor", "part").agg(F.count("*").alias("often"), *[F.first(c).alias(c) for c in ("row", "n_bytes", "at", "back", "near")])
-    around = counted.groupBy("anchor").agg(F.count("*").alias("around")).where("around > 1")
+    # both are read back with a known size, on which Spark bases its choice of joins
+    counted = _stored(counted, f"{folder}/parts")
+    around = _stored(counted.groupBy("anchor").agg(F.count("*").alias("around")).where("around > 1"), f"{folder}/anchors")
     repeated = counted.where("often > 1").select("anchor", "part", "back", (F.lit(size) - F.col("near")).alias("ahead"))
     shared = counted.join(around, "anchor")
 
