@@ -19,9 +19,11 @@ def matched_keywords(text: Column, words: Sequence[str], sep: str = ";") -> Colu
 
 
 def join_field(items: Column, field: str, sep: str = ";") -> Column:
-    """One field of all structs in an array, as a readable list; blank and
-    NULL values are left out."""
-    return F.array_join(F.filter(items.getField(field), lambda value: value.rlike(r"\S")), sep)
+    """One field of all structs in an array, as a readable list without NULLs
+    and values of spaces only.  The value of a single struct is returned as it
+    is, and NULL stays NULL."""
+    values = items.getField(field)
+    return F.when(F.size(values) == 1, F.get(values, 0)).otherwise(F.array_join(F.filter(values, lambda value: F.trim(value) != ""), sep))
 
 
 def url_token(url: Column, param: str, template: str, default: str | None = None) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import top_n_per_group
@@ -91,6 +91,27 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     return cells.unionByName(puts.select(*COLUMNS))
 
 
+def row_puts(rows: DataFrame, row_key: str, family: str, version: Column, fields: dict[str, Column]) -> DataFrame:
+    """Wide rows as puts: one for each of ``fields`` (qualifier: value) that isn't NULL."""
+    cells = F.array(*[F.struct(F.lit(qualifier).alias("qualifier"), value.cast("string").alias("value")) for qualifier, value in fields.items()])
+    puts = rows.select(F.col(row_key).alias("row_key"), F.lit(family).alias("family"), version.alias("version"), F.inline(cells))
+    return puts.where("value is not null").select(*COLUMNS)
+
+
+def check_and_put(cells: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put ``value`` into cells whose current value is exactly ``expected``.
+
+    ``requests`` has at most one row per cell.  Returns the new puts, each one
+    version above the current one, and per request whether it was ``applied``
+    with the cell's ``value`` and ``version`` afterwards (NULL: no such cell).
+    """
+    asked = requests.select(*CELL, "expected", F.col("value").alias("new"))
+    current = newest_cells(cells.join(requests.select(*CELL), CELL, "left_semi"))
+    met = asked.join(current, CELL, "left").withColumn("applied", F.coalesce(F.col("value") == F.col("expected"), F.lit(False)))
+    after = met.select(*CELL, "applied", (F.col("version") + F.col("applied").cast("long")).alias("version"), F.expr("if(applied, new, value)").alias("value"))
+    return after.where("applied").select(*COLUMNS), after
+
+
 def create_cell_table(spark, name: str, families: Sequence[str], location: str) -> None:
     """A cell table partitioned by family; at least one family is required."""
     if not families:

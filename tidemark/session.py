@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark", driver_memory: str = "8g"
 ) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off.
+    """A session configured the way the jobs expect: UTC, AQE on, UI off, stream state on disk.
     ``driver_memory`` takes effect only when this call starts the JVM (in
     local mode the driver's heap is the executors' heap)."""
     return (
@@ -23,6 +26,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )

@@ -9,6 +9,8 @@ works on either, batch or stream.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
+HEADERS_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
+#: The envelope of a read with headers.
+HEADED_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("headers", HEADERS_TYPE)])
+
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 AD_CLICK_FIELDS = ["event_ms", "area", "city", "user_id", "ad_id"]
@@ -44,6 +50,26 @@ ORDER_JSON_SCHEMA = T.StructType(
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
+def matches_topic(pattern: str) -> Column:
+    """Whether a record's whole topic name matches the regular expression ``pattern``."""
+    return F.col("topic").rlike(f"^(?:{pattern})\\z")
+
+
+def broker_options(
+    servers: str, topics: str | None = None, pattern: str | None = None, starting: str = "earliest", since: datetime | None = None, headers: bool = False
+) -> dict[str, str]:
+    """Options of a broker read: ``topics`` (comma separated) or all that match ``pattern``, from ``starting``
+    (offsets) or, in each partition, from the first record at or after the time ``since``."""
+    if (topics is None) == (pattern is None):
+        raise ValueError("name either topics or a pattern")
+    options = {"kafka.bootstrap.servers": servers, "includeHeaders": str(headers).lower()}
+    options |= {"subscribe": topics} if topics is not None else {"subscribePattern": pattern}
+    if since is None:
+        return options | {"startingOffsets": starting}
+    # a partition without such a record is followed from its end on
+    return options | {"startingTimestamp": str(round(since.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+
+
 def read_topic(
     spark: SparkSession,
     topics: str,
@@ -55,14 +81,7 @@ def read_topic(
     """Bounded read of ``topics`` (comma separated) from a broker or from
     landed envelope files.  Offsets are the broker's JSON offset specs."""
     if servers:
-        return (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topics)
-            .option("startingOffsets", starting)
-            .option("endingOffsets", ending)
-            .load()
-        )
+        return spark.read.format("kafka").options(**broker_options(servers, topics, starting=starting), endingOffsets=ending).load()
     wanted = [t.strip() for t in topics.split(",")]
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(landed_path).where(F.col("topic").isin(wanted))
 
@@ -142,11 +161,12 @@ def decode_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_topic(records: DataFrame, topic: str, servers: str | None = None, landed_path: str | None = None) -> None:
-    """Write ``key``/``value`` records (text or binary) to ``topic``: through
-    the broker connector when ``servers`` is given, else as landed envelope
-    files with the same columns a topic read returns.  Landed records get
-    offsets above those already in ``landed_path`` and the time of writing."""
-    pairs = records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    """Write ``key``/``value`` records (text or binary), with their ``headers`` if they have that column, to
+    ``topic``: through the broker connector when ``servers`` is given, else as landed envelope files with the
+    same columns a topic read returns.  Landed records get offsets above those already in ``landed_path`` and
+    the time of writing."""
+    headers = ["headers"] if "headers" in records.columns else []
+    pairs = records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *headers)
     if servers:
         pairs.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
         return
@@ -155,4 +175,4 @@ def write_topic(records: DataFrame, topic: str, servers: str | None = None, land
         last = spark.read.schema(ENVELOPE_SCHEMA).parquet(landed_path).agg(F.max("offset")).first()[0]
     offset = F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)
     columns = {"topic": F.lit(topic), "partition": F.lit(0), "offset": offset, "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
-    pairs.withColumns(columns).select(ENVELOPE_SCHEMA.fieldNames()).write.mode("append").parquet(landed_path)
+    pairs.withColumns(columns).select(*ENVELOPE_SCHEMA.fieldNames(), *headers).write.mode("append").parquet(landed_path)
