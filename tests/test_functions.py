@@ -26,9 +26,9 @@ def test_matched_keywords(spark):
 
 def test_join_field(spark):
     df = spark.createDataFrame(
-        [([("a",)],), ([("a",), (" ",), ("b",)],), (None,)], "items array<struct<v:string>>"
+        [([("a",)],), ([("a",), (" ",), (None,), ("b",)],), (None,), ([(" ",)],), ([(None,)],), ([],), ([(" ",), (None,)],)], "items array<struct<v:string>>"
     )
-    assert [r[0] for r in df.select(patterns.join_field(F.col("items"), "v")).collect()] == ["a", "a;b", None]
+    assert [r[0] for r in df.select(patterns.join_field(F.col("items"), "v")).collect()] == ["a", "a;b", None, " ", None, "", ""]
 
 
 def test_url_token(spark):

@@ -132,3 +132,24 @@ def test_ingest_counts_add_up(spark, odd):
     assert report.written == report.table.count()
     saved = spark.read.json(f"{folder}/counts").first()
     assert (saved["read"], saved["written"], saved["quarantined"]) == (report.read, report.written, report.quarantined)
+
+
+def test_repeated_loads_and_conditional_puts_change_nothing(spark, odd):
+    from tidemark.operators import cells as ops
+    from tidemark.plans.cells import profile_puts, rename_city_requests
+    from tidemark.sources.tables import load_table
+
+    puts, undated = profile_puts(load_table(spark, odd, "member_profiles"))
+    store = ops.retain_versions(load_table(spark, odd, "cell_puts").select(*ops.COLUMNS), 5)
+    loaded = ops.retain_versions(ops.put_cells(store, puts), 5).persist()
+    again = ops.retain_versions(ops.put_cells(loaded, puts), 5)
+    assert loaded.exceptAll(again).isEmpty() and again.exceptAll(loaded).isEmpty()
+    assert undated.where("try_to_timestamp(cast(day as string), 'yyyyMMdd') is not null").isEmpty()
+
+    requests = rename_city_requests(loaded, "Mordale", "Morholm")
+    new, outcome = ops.check_and_put(loaded, requests)
+    assert new.count() == outcome.where("applied").count() > 0
+    later, refused = ops.check_and_put(ops.put_cells(loaded, new), requests)
+    assert later.isEmpty() and refused.where("applied").isEmpty()
+    assert refused.select("row_key", "value", "version").exceptAll(outcome.select("row_key", "value", "version")).isEmpty()
+    loaded.unpersist()

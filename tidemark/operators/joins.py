@@ -99,12 +99,15 @@ def interval_join_with_late(
     arrival: str,
     delay_s: int,
     bucket_rows: int = 1_000_000,
+    bucket: Column | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Interval join in arrival order with late side outputs.
 
-    Both inputs carry an ``arrival`` number on one shared scale.  When a row
-    arrives, the watermark is the smaller of the two sides' largest event
-    times seen so far (earlier arrivals) minus ``delay_s``; a row whose event
+    Both inputs carry an ``arrival`` number on one shared scale, or another
+    column that sorts by arrival, with a ``bucket`` that rises with it (both
+    under the name ``_a``).  When a row arrives, the watermark is the smaller of
+    the two sides' largest event times seen so far (earlier arrivals) minus
+    ``delay_s``, and there is none while either side is empty; a row whose event
     time is below it is late: it skips the join and is returned in its
     side's late output.  Returns (pairs of on-time rows, late left rows, late
     right rows).
@@ -121,9 +124,9 @@ def interval_join_with_late(
         [],
         ["_a"],
         {"_ml": ("max", F.col("_lt")), "_mr": ("max", F.col("_rt"))},
-        seq_bucket("_a", bucket_rows),
+        seq_bucket("_a", bucket_rows) if bucket is None else bucket,
         inclusive=False,
-    ).select("_a", (F.least("_ml", "_mr") - delay_s).alias("_wm"))
+    ).select("_a", F.when(F.col("_ml").isNotNull() & F.col("_mr").isNotNull(), F.least("_ml", "_mr") - delay_s).alias("_wm"))
     marks = marks.groupBy("_a").agg(F.min("_wm").alias("_wm"))
 
     def tag(df: DataFrame, t: str) -> DataFrame:

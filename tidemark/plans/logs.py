@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.patterns import url_token
+from tidemark.functions.patterns import replace_groups, url_token
 from tidemark.functions.text import java_split_literal, lines, strip_trailing
 from tidemark.operators.relational import with_position
 from tidemark.session import run_folder, use_utc
@@ -150,6 +150,15 @@ def run_compressed_text_export(spark: SparkSession, tables_dir: str) -> DataFram
     return read_text(spark, path)
 
 
+def masked_traffic_report(lines: DataFrame) -> DataFrame:
+    """Log lines with the middle digits of every phone number starred out; all else stays as it is."""
+    return lines.select(replace_groups(F.col("line"), "(?<![0-9])(1[0-9]{2})[0-9]{4}([0-9]{4})(?![0-9])", "$1****$2").alias("line"))
+
+
+def run_traffic_log_masked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return masked_traffic_report(load_table(spark, tables_dir, "flow_log"))
+
+
 def run_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic_totals_report(load_table(spark, tables_dir, "flow_log"))
 
@@ -231,3 +240,11 @@ t AS (SELECT split_part(regexp_extract(split_part(referrer, '#', 1), '[?&]wd=([^
       FROM p WHERE contains(referrer, 'searchco'))
 SELECT term, CAST(COUNT(*) AS BIGINT) AS searches FROM t WHERE term <> '' GROUP BY 1
 """
+
+#: Digits next to a phone number would take part in two matches, so every run of digits is looked at by itself.
+TRAFFIC_LOG_MASKED_SQL = """
+WITH runs AS (SELECT line, regexp_extract_all(line, '[0-9]+|[^0-9]+') AS parts FROM flow_log)
+SELECT array_to_string(list_transform(parts, lambda p:
+         CASE WHEN regexp_full_match(p, '1[0-9]{10}') THEN left(p, 3) || '****' || right(p, 4) ELSE p END), '') AS line
+FROM runs
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import java_string_hash
+from tidemark.functions.udfs import weighted_avg
 from tidemark.operators.joins import range_lookup
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.running import DEFAULT_BUCKET_ROWS, running, seq_bucket
@@ -469,6 +470,17 @@ def allowed_lateness_report(readings: DataFrame, size: int = 10, delay: int = 3,
     return counts, late
 
 
+def time_weighted_report(readings: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
+    """Mean level per sensor, each level weighted by the time until the
+    sensor's next reading; of readings at one time the last arrival counts.
+    A busy sensor is cut into ranges of time, and each range takes over the
+    last level of the one before."""
+    levels = readings.where("vc is not null").groupBy("sensor_id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
+    before = running(levels, ["sensor_id"], ["ts"], {"last": ("max", F.struct("ts", "vc"))}, ts_bucket("ts", bucket_seconds), inclusive=False)
+    lasted = before.select("sensor_id", F.col("last.vc").alias("level"), (F.col("ts") - F.col("last.ts")).alias("seconds"))
+    return lasted.groupBy("sensor_id").agg(F.coalesce(F.sum("seconds"), F.lit(0)).alias("seconds"), weighted_avg("level", "seconds").alias("weighted_level"))
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -481,6 +493,10 @@ def run_sensor_running_count(spark, tables_dir):
     return running_count_report(_readings(spark, tables_dir))
 
 
+def run_sensor_time_weighted_level(spark, tables_dir):
+    return time_weighted_report(_readings(spark, tables_dir))
+
+
 def run_sensor_rolling_sum(spark, tables_dir):
     return rolling_sum_report(_readings(spark, tables_dir))
 
@@ -804,3 +820,9 @@ SELECT sensor_id, CAST(COUNT(*) AS BIGINT) AS readings FROM sensor_readings GROU
 HOURLY_FOLDERS_SQL = """
 SELECT seq, sensor_id, ts, vc, strftime(make_timestamp(ts * 1000000), '%Y-%m-%d--%H') AS bucket FROM sensor_readings
 """
+
+TIME_WEIGHTED_LEVEL_SQL = """
+WITH r AS (SELECT sensor_id, ts, arg_max(vc, seq) AS vc FROM sensor_readings WHERE vc IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT *, COALESCE(LEAD(ts) OVER (PARTITION BY sensor_id ORDER BY ts) - ts, 0) AS lasted FROM r)
+SELECT sensor_id, CAST(SUM(lasted) AS BIGINT) AS seconds, SUM(vc * lasted) / NULLIF(SUM(lasted), 0) AS weighted_level FROM n GROUP BY 1
+"""
