@@ -9,7 +9,7 @@ import pytest
 from tidemark.session import run_folder
 from tidemark.sources.topic import HEADED_SCHEMA, broker_options, write_topic
 from tidemark.sources.visits import NO_ID, NULL_TEXT, RAW_VISIT_SCHEMA
-from tidemark.streaming import arrivals, jobs, pairs, relay
+from tidemark.streaming import arrivals, board, jobs, pairs, relay
 
 START = datetime(2024, 3, 11, tzinfo=timezone.utc)
 
@@ -99,3 +99,32 @@ def test_visit_joins_do_not_depend_on_batches(spark, batches):
     assert Counter(map(tuple, pairs.read_click_pay(spark, out).collect())) == paid
     out = feed(spark, rows, RAW_VISIT_SCHEMA, batches, pairs.same_day_orders_stream)
     assert Counter(map(tuple, pairs.read_same_day_orders(spark, out).collect())) == ordered
+
+
+def test_board_is_renewed_as_a_whole_and_survives_restarts(spark):
+    folder, draw = run_folder(spark, "board"), random.Random(3)
+    lines = [f"10.0.0.1 - - 0{draw.randint(1, 9)}/03/2024:10:00:00 +0000 GET /p{draw.randint(1, 4) if i > 40 else 9} - {draw.choice([200, 404, 503])} {i}" for i in range(120)]
+    want: dict = {}
+    for first in (0, 40, 80):
+        part = lines[first : first + 40]
+        spark.createDataFrame([(line,) for line in [*part, "cut short"]], "line string").write.mode("append").parquet(f"{folder}/source")
+        board.stop_when_idle(board.site_health_stream(jobs.file_stream(spark, f"{folder}/source", "line string"), f"{folder}/checkpoint", f"{folder}/board", "1 second"))
+        for path, _, status, size in (line.split()[6:] for line in part):
+            counts = want.setdefault(path, [0, 0, 0, 0])
+            for i, more in enumerate((1, status == "404", status == "503", int(size))):
+                counts[i] += more
+        found = {row.path: row for row in board.read_site_health(spark, f"{folder}/board").collect()}
+        assert {path: [row.requests, row.client_errors, row.server_errors, row.bytes] for path, row in found.items()} == want
+        assert sum(row.request_share for row in found.values()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("whole_every", [2, 3, 10])
+def test_state_is_the_same_however_often_it_is_stored_whole(spark, monkeypatch, whole_every):
+    monkeypatch.setattr(jobs, "WHOLE_EVERY", whole_every)
+    table, schema, want = f"{run_folder(spark, 'state')}/counts", "k string, other int, n long", {}
+    for batch in range(7):
+        rows = [(key, None, batch * 10) for key in ("a", "b", None) if (batch + len(key or "")) % (2 if key else 4) == 0]
+        want |= {key: n for key, _, n in rows}
+        jobs.state_upsert(spark.createDataFrame(rows, schema), batch, table, ["k", "other"])
+        current = jobs.current_state(spark, table, ["k", "other"], spark.createDataFrame([], schema).schema)
+        assert {row.k: row.n for row in current.collect()} == want
