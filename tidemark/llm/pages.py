@@ -3,19 +3,24 @@
 Every element outside running prose is hashed with all that it holds.  Spark
 counts on how many different pages of a host each hash occurs, and elements
 that recur on ``TEMPLATE_PAGES`` pages or more are the site's template: they are
-cut out whole.  Pages that are copies of one article count once, so a
-syndicated text is not mistaken for a menu; paragraphs and headings inside an
-article are never counted.
-
-Elements whose tag or class names them as menu, advert, comment section and
-the like go as well; that covers hosts with few pages.  A name says nothing of an
-element that holds the main text, such as a wrapper named after its layout.  If an
+cut out whole.  Inside an article that is not enough, as any sentence may recur
+on a large site: there an element must be in ``TEMPLATE_SHARE`` of the host's
+articles.  Pages that are copies of one article count once, so a syndicated text
+is not mistaken for a menu; paragraphs and headings inside an article are never
+counted.
+
+Elements whose tag names them as menu, advert, comment section and the like, and
+containers whose class, id or role does, go as well; that covers hosts with few
+pages.  A name says nothing of a heading, a paragraph or words in a sentence, nor of
+an element that holds the main text, such as a wrapper named after its layout.  If an
 article is marked, its text is the result, else all that is left of the page.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,12 +32,15 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import load_table
 
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.5
+
+_BASE, _PRIME = 0x9E3779B97F4A7C15, (1 << 127) - 1
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr figcaption caption".split())
 CONTAINERS = set("address article aside body center details dialog div dl fieldset figure footer form header html main menu nav ol section summary table tbody tfoot thead ul".split())
-BLOCKS = PROSE | CONTAINERS | {"hr", "option"}
-#: Elements that hold no article text, and words in class, id or role that say the same of any element.
+BLOCKS = PROSE | CONTAINERS | {"hr"}
+#: Elements that hold no article text, and words in class, id or role that say the same of a container.
 ASIDE_TAGS = set("head title script style noscript template nav footer aside form button select textarea iframe object svg menu dialog".split())
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -57,6 +65,7 @@ class Page(HTMLParser):
         self.first: list[int] = []
         self.last: list[int] = []
         self.open: list[int] = []
+        self.within: Counter[str] = Counter()
         self.feed(html)
         self.close()
         while self.open:
@@ -64,7 +73,9 @@ class Page(HTMLParser):
         self._keep_main()
 
     def _end(self) -> None:
-        self.last[self.open.pop()] = len(self.pieces)
+        at = self.open.pop()
+        self.within[self.tags[at]] -= 1
+        self.last[at] = len(self.pieces)
 
     def _end_open(self, kinds: set[str]) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -80,6 +91,8 @@ class Page(HTMLParser):
         if tag in BLOCKS:
             self._end_open(ENDS.get(tag, set()) | {"p"})
             self.pieces.append(None)
+        elif tag in ENDS:
+            self._end_open(ENDS[tag])
         elif tag == "br":
             self.pieces.append(" ")
         if tag in VOID:
@@ -89,8 +102,9 @@ class Page(HTMLParser):
         self.parents.append(self.open[-1] if self.open else -1)
         self.open.append(len(self.tags))
         self.tags.append(tag)
+        self.within[tag] += 1
         by_tag = tag in ASIDE_TAGS or tag == "header" and not within
-        by_name = tag not in ("html", "body", "main") and bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
+        by_name = tag in CONTAINERS - {"html", "body", "main"} and bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
         self.aside.append(by_tag or by_name)
         # some sites wrap the whole page in a form
         self.named.append(not by_tag or tag == "form")
@@ -102,7 +116,7 @@ class Page(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(self.tags[at] == tag for at in self.open):
+        if self.within[tag] > 0:
             while self.tags[self.open[-1]] != tag:
                 self._end()
             self._end()
@@ -110,9 +124,8 @@ class Page(HTMLParser):
             self.pieces.append(None)
 
     def handle_data(self, data: str) -> None:
-        tags = [self.tags[at] for at in self.open]
         # of an article's own header only the headings are text
-        if "header" in tags and not any(re.fullmatch("h[1-6]", tag) for tag in tags):
+        if self.within["header"] > 0 and not any(self.within[f"h{level}"] > 0 for level in range(1, 7)):
             return
         self.pieces.append(data)
 
@@ -173,18 +186,37 @@ class Page(HTMLParser):
         # a main element may also lie inside the article
         return [at for at in found if start <= self.first[at] < end or main and self.first[at] <= start < self.last[at]] or main
 
-    def subtrees(self) -> Iterator[tuple[int, int]]:
-        """Number and hash of each element that may be part of a template."""
-        main = {*self.articles()}
+    def _lines(self) -> tuple[list[int], list[int], list[int]]:
+        """Where each line of text begins, running hashes of all lines, and the powers that cut them."""
+        starts, hashes, powers, begin = [], [0], [1], 0
+        for at, piece in enumerate([*self.pieces, None]):
+            if piece is None:
+                if line := " ".join("".join(self.pieces[begin:at]).split()):
+                    starts.append(begin)
+                    hashes.append((hashes[-1] * _BASE + xxhash.xxh3_128_intdigest(line)) % _PRIME)
+                    powers.append(powers[-1] * _BASE % _PRIME)
+                begin = at + 1
+        return starts, hashes, powers
+
+    def subtrees(self) -> Iterator[tuple[int, int, bool]]:
+        """Number and hash of each element that may be part of a template, and whether it lies in an article.
+
+        An element's hash comes from those of its lines in one step, however deep it is nested."""
+        main = self.articles()
+        spans = [(self.first[at], self.last[at]) for at in main]
+        starts, hashes, powers = self._lines()
         for at, tag in enumerate(self.tags):
             if at in main or tag in ("html", "body", "head", "article", "main"):
                 continue
             if tag in CONTAINERS or tag in PROSE and not self.inside[at]:
-                if text := self.text(self.first[at], self.last[at]):
-                    yield at, xxhash.xxh3_64_intdigest(f"{tag}\n{text}") - (1 << 63)
+                begin, end = bisect_left(starts, self.first[at]), bisect_left(starts, self.last[at])
+                if begin < end:
+                    within = any(low <= self.first[at] < high for low, high in spans)
+                    lines = (hashes[end] - hashes[begin] * powers[end - begin]) % _PRIME
+                    yield at, xxhash.xxh3_64_intdigest(f"{tag} {within} {end - begin} {lines}") - (1 << 63), within
 
     def main_text(self, templates: set[int]) -> str:
-        cut = [(self.first[at], self.last[at]) for at, digest in self.subtrees() if digest in templates] if templates else []
+        cut = [(self.first[at], self.last[at]) for at, digest, _ in self.subtrees() if digest in templates] if templates else []
         cut += [(self.first[at], self.last[at]) for at in range(len(self.tags)) if self.aside[at]]
         spans = [(self.first[at], self.last[at]) for at in self.articles()] or [(0, len(self.pieces))]
         texts = (self.text(start, end, [(max(low, start), min(high, end)) for low, high in cut if low < end and high > start]) for start, end in spans)
@@ -198,11 +230,12 @@ def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             page = Page(html)
             spans = [(page.first[at], page.last[at]) for at in page.articles()] or [(0, len(page.pieces))]
             article = xxhash.xxh3_64_intdigest("\n".join(page.text(*span) for span in spans)) - (1 << 63)
-            rows += [(host, digest, article, page_id) for digest in {digest for _, digest in page.subtrees()}]
-        host, digest, article, page_id = zip(*rows) if rows else ((),) * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(host, pa.string()), pa.array(digest, pa.int64()), pa.array(article, pa.int64()), pa.array(page_id, pa.int64())], ["host", "digest", "article", "page_id"]
-        )
+            # one row without an element stands for the page itself
+            found = {(digest, within) for _, digest, within in page.subtrees()} | {(None, False)}
+            rows += [(host, digest, within, article, page_id) for digest, within in found]
+        types = {"host": pa.string(), "digest": pa.int64(), "within": pa.bool_(), "article": pa.int64(), "page_id": pa.int64()}
+        columns = zip(*rows) if rows else [()] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types.values())], [*types])
 
 
 def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,21 +244,25 @@ def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every row of ``pages``.
 
     White space inside a block becomes one space and blocks are joined by line
     feeds.  A NULL page has an empty text.  Pages without a host share one,
     named by nothing; rows without an id keep what only the template count
-    would remove.
+    would remove.  Repeated rows are one page in that count, and each comes
+    back.  An empty table gives an empty result.
     """
     given = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:\w+:)?//([^/?#]*)", 1)), F.lit(""))
     subtrees = given.where("page_id is not null and html is not null").select("page_id", host.alias("host"), "html").mapInArrow(
-        _subtree_rows, "host string, digest long, article long, page_id long"
+        _subtree_rows, "host string, digest long, within boolean, article long, page_id long"
     )
-    recurring = subtrees.groupBy("host", "digest", "article").count().groupBy("host", "digest").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
-    templates = subtrees.join(recurring, ["host", "digest"]).select("page_id", "digest").groupBy("page_id").agg(F.collect_set("digest").alias("templates"))
+    counted = subtrees.groupBy("host", "digest", "within", "article").count().groupBy("host", "digest", "within").agg(F.count("*").alias("pages"))
+    articles = counted.where("digest is null").select("host", F.col("pages").alias("articles"))
+    recurring = counted.where((F.col("pages") >= template_pages) & F.col("digest").isNotNull()).join(articles, "host")
+    recurring = recurring.where(~F.col("within") | (F.col("pages") >= template_share * F.col("articles")))
+    templates = subtrees.join(recurring.select("host", "digest"), ["host", "digest"]).groupBy("page_id").agg(F.collect_set("digest").alias("templates"))
     found = given.join(templates, "page_id", "left").select("page_id", "url", "html", "templates").mapInArrow(_text_rows, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
