@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import run_folder
 from tidemark.sources.tables import load_table
 
 TEMPLATE_PAGES = 5
@@ -133,7 +134,7 @@ class Page(HTMLParser):
         """Blocks between two pieces, one a line, without the stretches in ``cut``."""
         blocks, now, at = [], [], start
         for low, high in [*sorted(cut), (end, end)]:
-            for piece in [*self.pieces[at : max(at, min(low, end))], *([None] if high > low else [])]:
+            for piece in self.pieces[at : max(at, min(low, end))]:
                 if piece is None:
                     blocks.append(now)
                     now = []
@@ -258,6 +259,9 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, te
     subtrees = given.where("page_id is not null and html is not null").select("page_id", host.alias("host"), "html").mapInArrow(
         _subtree_rows, "host string, digest long, within boolean, article long, page_id long"
     )
+    folder = run_folder(pages.sparkSession, "templates")
+    subtrees.write.parquet(f"{folder}/elements")
+    subtrees = pages.sparkSession.read.schema(subtrees.schema).parquet(f"{folder}/elements")
     counted = subtrees.groupBy("host", "digest", "within", "article").count().groupBy("host", "digest", "within").agg(F.count("*").alias("pages"))
     articles = counted.where("digest is null").select("host", F.col("pages").alias("articles"))
     recurring = counted.where((F.col("pages") >= template_pages) & F.col("digest").isNotNull()).join(articles, "host")
