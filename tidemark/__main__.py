@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidemark.plans import ads, cells, logs, profiles, sensors, storage, visit_joins, visits
+from tidemark.plans import ads, baskets, cells, customers, logs, products, profiles, sensors, storage, visit_joins, visits
 from tidemark.session import build_session
 
-MODULES = (visits, visit_joins, ads, logs, cells, profiles, storage, sensors)
+MODULES = (visits, visit_joins, customers, products, baskets, ads, logs, cells, profiles, storage, sensors)
 
 
 def reports() -> dict:

@@ -113,6 +113,13 @@ def trend_points_json(trend: DataFrame) -> DataFrame:
     )
 
 
+def trend_charts(trend: DataFrame) -> DataFrame:
+    """The points of each window as the text that the chart page loads, in time order."""
+    points = F.array_sort(F.collect_list(F.struct("bucket_start", "xtime", "yval")))
+    text = F.transform(points, lambda p: F.format_string('{"xtime":"%s", "yval":"%s"}', p["xtime"], p["yval"]))
+    return trend.groupBy("window_end").agg(F.concat(F.lit("["), F.array_join(text, ","), F.lit("]")).alias("chart"))
+
+
 def clicks_with_city(clicks: DataFrame, cities: DataFrame) -> DataFrame:
     """Inner join of clicks (batch or stream) to the static city dimension on
     the city text; unknown cities drop."""
@@ -237,6 +244,10 @@ def run_ad_blacklist_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ad_blacklist_report(ad_clicks(_records(spark, tables_dir)))
 
 
+def run_ad_click_trend_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend_charts(ad_click_trend_report(ad_clicks(_records(spark, tables_dir))))
+
+
 def run_ad_click_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend points; each window's points are also exported as one JSON
     array in time order."""
@@ -393,3 +404,9 @@ SELECT CAST(order_time AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS orders, SUM(
        CAST(COUNT(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS orders_without_amount
 FROM o WHERE order_time IS NOT NULL GROUP BY 1
 """
+
+AD_CLICK_TREND_EXPORT_SQL = f"""
+WITH t AS ({AD_CLICK_TREND_SQL})
+SELECT window_end, '[' || string_agg('{{"xtime":"' || xtime || '", "yval":"' || yval || '"}}', ',' ORDER BY bucket_start) || ']' AS chart
+FROM t GROUP BY 1
+"""

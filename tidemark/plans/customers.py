@@ -75,6 +75,34 @@ def clicked_never_ordered_report(visits: DataFrame) -> DataFrame:
     return clicked.join(bought, ["user_id", "category_id"], "left_anti")
 
 
+def session_summary_report(visits: DataFrame) -> DataFrame:
+    """One row per session: its time span, first and last page, and its actions of each kind."""
+    timed = visits.withColumn("at", action_timestamp()).where("at is not null")
+    step = F.struct("at", "page_id")
+    kinds = {
+        "searches": F.col("search_keyword") != NULL_TEXT, "clicks": F.col("click_category_id") != NO_ID,
+        "orders": F.col("order_category_ids") != NULL_TEXT, "payments": F.col("pay_category_ids") != NULL_TEXT,
+    }
+    spans = timed.groupBy("session_id").agg(
+        F.min(step).alias("first"), F.max(step).alias("last"), F.count("*").alias("views"), *[F.count_if(test).alias(name) for name, test in kinds.items()]
+    )
+    return spans.select(
+        "session_id", F.col("first.at").alias("started"), F.col("last.at").alias("ended"), (F.unix_seconds("last.at") - F.unix_seconds("first.at")).alias("seconds"),
+        "views", F.col("first.page_id").alias("landing_page"), F.col("last.page_id").alias("exit_page"), *kinds,
+    )
+
+
+def reconcile_payments_report(visits: DataFrame) -> DataFrame:
+    """Per user and product how often it was ordered and paid for: settled, unpaid, or paid without an order."""
+    parts = [
+        visits.select("user_id", F.explode(ids_or_skip(F.col(column))).alias("product_id"), F.lit(ordered).alias("ordered"), F.lit(1 - ordered).alias("paid"))
+        for column, ordered in (("order_product_ids", 1), ("pay_product_ids", 0))
+    ]
+    times = parts[0].unionByName(parts[1]).groupBy("user_id", "product_id").agg(F.sum("ordered").alias("times_ordered"), F.sum("paid").alias("times_paid"))
+    status = F.when(F.col("times_paid") == 0, "unpaid").when(F.col("times_ordered") == 0, "unordered").otherwise("settled")
+    return times.withColumn("status", status)
+
+
 def attribute_orders(clicks: DataFrame, orders: DataFrame, within_s: int = 86_400) -> DataFrame:
     """Orders and revenue per ad, an order counting for the last ad its user clicked within ``within_s`` seconds before.
 
@@ -128,6 +156,14 @@ def run_purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase_funnel_report(_visits(spark, tables_dir))
 
 
+def run_visit_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_summary_report(_visits(spark, tables_dir))
+
+
+def run_order_payment_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile_payments_report(_visits(spark, tables_dir))
+
+
 def run_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_retention_report(_visits(spark, tables_dir))
 
@@ -221,3 +257,21 @@ WHERE NOT a.late AND NOT b.late
 UNION ALL
 SELECT CASE WHEN topic = 'orders' THEN 'late_order' ELSE 'late_click' END, user_id, ad_id, click_time, order_id, order_time FROM l WHERE late
 """
+
+VISIT_SESSION_SUMMARY_SQL = """
+WITH v AS (SELECT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS t FROM visit_actions)
+SELECT session_id, MIN(t) AS started, MAX(t) AS ended, CAST(epoch(MAX(t)) - epoch(MIN(t)) AS BIGINT) AS seconds, COUNT(*) AS views,
+       FIRST(page_id ORDER BY t, page_id) AS landing_page, FIRST(page_id ORDER BY t DESC, page_id DESC) AS exit_page,
+       COUNT(*) FILTER (WHERE search_keyword <> 'null') AS searches, COUNT(*) FILTER (WHERE click_category_id <> -1) AS clicks,
+       COUNT(*) FILTER (WHERE order_category_ids <> 'null') AS orders, COUNT(*) FILTER (WHERE pay_category_ids <> 'null') AS payments
+FROM v WHERE t IS NOT NULL GROUP BY session_id
+"""
+
+ORDER_PAYMENT_RECONCILE_SQL = """
+WITH i AS (
+  SELECT user_id, TRY_CAST(trim(unnest(string_split(order_product_ids, ','))) AS BIGINT) AS product_id, 1 AS o, 0 AS p FROM visit_actions
+  UNION ALL SELECT user_id, TRY_CAST(trim(unnest(string_split(pay_product_ids, ','))) AS BIGINT), 0, 1 FROM visit_actions)
+SELECT user_id, product_id, CAST(SUM(o) AS BIGINT) AS times_ordered, CAST(SUM(p) AS BIGINT) AS times_paid,
+       CASE WHEN SUM(p) = 0 THEN 'unpaid' WHEN SUM(o) = 0 THEN 'unordered' ELSE 'settled' END AS status
+FROM i WHERE product_id IS NOT NULL GROUP BY 1, 2
+"""
