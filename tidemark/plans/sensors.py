@@ -230,6 +230,25 @@ def rule_ranges(rules: DataFrame) -> DataFrame:
     return ranged.select("valid_from", "threshold", F.timestamp_micros("_next").alias("valid_to"))
 
 
+def alarm_episodes_report(readings: DataFrame, rules: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
+    """Alarms from a sensor's first reading above the threshold in force to its
+    next normal one, with the number of high readings and their peak.
+
+    The number of normal readings so far is the same for all high readings of
+    an alarm and for the normal one that ends it, so it tells alarms apart.  It
+    is counted over ranges of time, so a busy sensor spreads over many tasks."""
+    levels = readings.where("vc is not null").groupBy("sensor_id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
+    judged = range_lookup(levels, rule_ranges(rules), event_time(), "valid_from", "valid_to")
+    judged = judged.select("sensor_id", "ts", "vc", (F.col("vc") > F.coalesce("threshold", F.lit(0))).alias("high"))
+    normal = {"normal": ("sum", F.when(F.col("high"), 0).otherwise(1))}
+    numbered = running(judged, ["sensor_id"], ["ts"], normal, ts_bucket("ts", bucket_seconds), inclusive=False)
+    alarms = numbered.groupBy("sensor_id", F.coalesce("normal", F.lit(0)).alias("normal")).agg(
+        F.min(F.when(F.col("high"), F.col("ts"))).alias("started"), F.min(F.when(~F.col("high"), F.col("ts"))).alias("ended"),
+        F.count_if("high").alias("readings"), F.max(F.when(F.col("high"), F.col("vc"))).alias("peak"),
+    )
+    return alarms.where("readings > 0").drop("normal")
+
+
 def dynamic_threshold_report(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Readings above the threshold in force at their event time (0 before
     the first rule): an as-of lookup against the rules' validity ranges,
@@ -537,6 +556,10 @@ def run_sensor_dynamic_threshold(spark, tables_dir):
     return dynamic_threshold_report(_readings(spark, tables_dir), load_table(spark, tables_dir, "threshold_rules"))
 
 
+def run_sensor_alarm_episodes(spark, tables_dir):
+    return alarm_episodes_report(_readings(spark, tables_dir), load_table(spark, tables_dir, "threshold_rules"))
+
+
 def run_sensor_last_high_value(spark, tables_dir):
     return last_high_value_report(_readings(spark, tables_dir))
 
@@ -826,3 +849,14 @@ WITH r AS (SELECT sensor_id, ts, arg_max(vc, seq) AS vc FROM sensor_readings WHE
 n AS (SELECT *, COALESCE(LEAD(ts) OVER (PARTITION BY sensor_id ORDER BY ts) - ts, 0) AS lasted FROM r)
 SELECT sensor_id, CAST(SUM(lasted) AS BIGINT) AS seconds, SUM(vc * lasted) / NULLIF(SUM(lasted), 0) AS weighted_level FROM n GROUP BY 1
 """
+
+ALARM_EPISODES_SQL = """
+WITH rules AS (SELECT valid_from, arg_max(threshold, rule_id) AS threshold FROM threshold_rules GROUP BY 1),
+r AS (SELECT sensor_id, ts, arg_max(vc, seq) AS vc, make_timestamptz(ts * 1000000) AS t FROM sensor_readings WHERE vc IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT sensor_id, ts, vc, vc > COALESCE(threshold, 0) AS high FROM r ASOF LEFT JOIN rules ON r.t >= rules.valid_from),
+b AS (SELECT *, high AND NOT COALESCE(LAG(high) OVER (PARTITION BY sensor_id ORDER BY ts), FALSE) AS begins,
+             MIN(CASE WHEN NOT high THEN ts END) OVER (PARTITION BY sensor_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ended
+      FROM h),
+n AS (SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY sensor_id ORDER BY ts) AS alarm FROM b)
+SELECT sensor_id, MIN(ts) AS started, MIN(ended) AS ended, COUNT(*) AS readings, MAX(vc) AS peak FROM n WHERE high GROUP BY sensor_id, alarm
+"""
