@@ -1,13 +1,15 @@
 """Streams in many small batches with restarts, against one pass over all rows.  All rows are made up for the tests."""
 
+import glob
 import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
-from tidemark.sources.topic import HEADED_SCHEMA, broker_options, write_topic
+from tidemark.sources.topic import ENVELOPE_SCHEMA, HEADED_SCHEMA, broker_options, write_topic
 from tidemark.sources.visits import NO_ID, NULL_TEXT, RAW_VISIT_SCHEMA
 from tidemark.streaming import arrivals, board, jobs, pairs, relay
 
@@ -101,6 +103,19 @@ def test_visit_joins_do_not_depend_on_batches(spark, batches):
     assert Counter(map(tuple, pairs.read_same_day_orders(spark, out).collect())) == ordered
 
 
+def test_an_hour_of_orders_is_one_file(spark):
+    """Creating files takes most of the time of a job that fills hour folders."""
+    orders = [
+        ("orders", 0, n, START, 0, None, f'{{"orderId": {n}, "userId": "u{n}", "orderTime": "2024-03-11 {n % 6:02d}:{n % 60:02d}:00.000"}}'.encode()) for n in range(240)
+    ]
+    out = feed(spark, orders, ENVELOPE_SCHEMA, 2, jobs.partition_commit_stream)
+    rows = jobs.read_committed_orders(spark, out)
+    assert sorted(r.order_id for r in rows.collect()) == list(range(240))
+    assert len(glob.glob(f"{out.removeprefix('file:')}/data/dt=*/hour=*/batch_id=*/*.parquet")) == 2 * 6
+    many = jobs.spread_hours(rows.where("hour = '00'"), 5)
+    assert many.count() == 40 and many.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_board_is_renewed_as_a_whole_and_survives_restarts(spark):
     folder, draw = run_folder(spark, "board"), random.Random(3)
     lines = [f"10.0.0.1 - - 0{draw.randint(1, 9)}/03/2024:10:00:00 +0000 GET /p{draw.randint(1, 4) if i > 40 else 9} - {draw.choice([200, 404, 503])} {i}" for i in range(120)]
