@@ -1,6 +1,7 @@
 """Streams in many small batches with restarts, against one pass over all rows.  All rows are made up for the tests."""
 
 import glob
+import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
@@ -103,6 +104,26 @@ def test_visit_joins_do_not_depend_on_batches(spark, batches):
     assert Counter(map(tuple, pairs.read_same_day_orders(spark, out).collect())) == ordered
 
 
+def test_daily_pairs_are_written_once(spark):
+    """Later rows of a day leave its earlier pairs as they are, and a batch that is run again adds nothing."""
+    rows, folder, before = visits(), run_folder(spark, "pairs"), set()
+    quiet = [(*r[:6], NO_ID, NO_ID, NULL_TEXT, NULL_TEXT, *r[10:]) for r in rows[:3]]
+
+    def run():
+        jobs.run_until_done(pairs.same_day_orders_stream(jobs.file_stream(spark, f"{folder}/source", RAW_VISIT_SCHEMA), f"{folder}/checkpoint", f"{folder}/out"), 120)
+        return Counter(map(tuple, pairs.read_same_day_orders(spark, f"{folder}/out").collect()))
+
+    local = folder.removeprefix("file:")
+    for part in (quiet, rows[:50], rows[50:]):
+        spark.createDataFrame(part, RAW_VISIT_SCHEMA).write.mode("append").parquet(f"{folder}/source")
+        found, files = run(), set(glob.glob(f"{local}/out/pairs/*/*.parquet"))
+        assert before <= files
+        before = files
+    for name in ("2", ".2.crc"):
+        os.remove(f"{local}/checkpoint/commits/{name}")
+    assert run() == found == Counter((c[1], c[0], c[4], o[4]) for c in rows if c[6] != NO_ID for o in rows if o[9] != NULL_TEXT and c[:2] == o[:2])
+
+
 def test_an_hour_of_orders_is_one_file(spark):
     """Creating files takes most of the time of a job that fills hour folders."""
     orders = [
