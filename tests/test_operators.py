@@ -130,6 +130,20 @@ def test_running_keeps_null_keys(spark):
         assert got[seq] == acc[k]
 
 
+def test_running_keeps_repeated_rows_and_rows_without_order(spark):
+    rows = [(None, 1), (None, 1), (3, 2), (3, 2), (9, None)]
+    df = spark.createDataFrame(rows, "seq long, v int")
+    found = running(df, [], ["seq"], {"s": ("sum", F.col("v"))}, F.floor(F.col("seq") / 4))
+    assert found.columns == ["seq", "v", "s"]
+    assert Counter((r["seq"], r["s"]) for r in found.collect()) == Counter([(None, 1), (None, 2), (3, 4), (3, 6), (9, 6)])
+
+
+def test_running_does_not_join_its_rows(spark):
+    df = spark.range(100).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("k"))
+    found = running(df, ["k"], ["seq"], {"last": ("max", F.col("seq"))}, F.floor(F.col("seq") / 10), inclusive=False)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_interval_join_with_late_outputs(spark):
     from tidemark.operators.joins import interval_join_with_late
 

sensor_last_high_value: running values no longer join the rows with their sub-range totals

Symptom: Each running value over the readings shuffled or broadcast its way through a join of all rows with the totals of earlier sub-ranges; the report computes three running values in a row.
Evidence: Over 804,000 readings (0.01 GB) the report wrote 126 MB and read 136 MB of shuffle data, with 29 exchanges and 7 joins in its plan, and took 1301 JVM seconds per GB.
Fix: The total of the earlier sub-ranges is put before a sub-range as one more row, and the window runs on from it, so the rows are shuffled once per running value and never joined or broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 330 -> 220 s, shuffle 1.16 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 203 -> 201 MB; at 6 GB of input CPU 917 -> 517 s, shuffle 7.58 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 538 -> 638 MB; with hot keys, at 1 GB of input CPU 344 -> 205 s, shuffle 1.26 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 120 -> 201 MB.

@@ -4,13 +4,13 @@
 task, so one hot key (a sensor with a third of the rows) would serialize the
 job.  Here each key is cut into sub-ranges ``b = seq div bucket_rows``:
 
-1. inside each ``(key, b)`` the running aggregate is an ordinary window;
-2. one summary row per ``(key, b)`` carries that sub-range's total;
-3. an exclusive running aggregate over the summaries gives each sub-range
+1. one summary row per ``(key, b)`` carries that sub-range's total;
+2. an exclusive running aggregate over the summaries gives each sub-range
    the total of all earlier sub-ranges (one small row per sub-range);
-4. the two are combined with the aggregate's own merge (``+``, greatest,
-   least).
+3. that row is put before the sub-range's own rows, and an ordinary window
+   inside each ``(key, b)`` runs on from it.
 
+So the rows themselves are shuffled once and never joined.
 This is exact for associative aggregates: count, sum, max, min, and max/min
 of a struct (which gives "last non-NULL" and "best row so far").
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1_000_000
@@ -27,16 +27,6 @@ DEFAULT_BUCKET_ROWS = 1_000_000
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def _merge(op: str, earlier: Column, inner: Column) -> Column:
-    if op == "sum":
-        return F.when(earlier.isNull() & inner.isNull(), F.lit(None)).otherwise(
-            F.coalesce(earlier, F.lit(0)) + F.coalesce(inner, F.lit(0))
-        )
-    if op == "max":
-        return F.greatest(earlier, inner)
-    return F.least(earlier, inner)
-
-
 def running(
     df: DataFrame,
     key: Sequence[str],
@@ -55,24 +45,20 @@ def running(
     global running value; the sub-ranges still run in parallel.
     """
     key = list(key)
-    staged = df.withColumn("_b", bucket)
-    frame_end = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    for name, (op, expr) in specs.items():
-        staged = staged.withColumn(f"_in_{name}", _AGG[op](expr).over(w_in))
-    summary = staged.groupBy(*key, "_b").agg(*[_AGG[op](expr).alias(f"_tot_{name}") for name, (op, expr) in specs.items()])
-    w_b = (Window.partitionBy(*key) if key else Window).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
-        *key, "_b", *[_AGG[op](F.col(f"_tot_{name}")).over(w_b).alias(f"_off_{name}") for name, (op, _) in specs.items()]
-    )
-    # null-safe on every key so that rows with a NULL key keep their values
-    renamed = offsets.select(*[F.col(k).alias(f"_ok_{k}") for k in key], F.col("_b").alias("_ob"), *[c for c in offsets.columns if c.startswith("_off_")])
-    cond = [staged["_b"].eqNullSafe(renamed["_ob"])] + [staged[k].eqNullSafe(renamed[f"_ok_{k}"]) for k in key]
-    joined = staged.join(renamed, cond).drop("_ob", *[f"_ok_{k}" for k in key])
-    for name, (op, _) in specs.items():
-        joined = joined.withColumn(name, _merge(op, F.col(f"_off_{name}"), F.col(f"_in_{name}")))
-    helper = ["_b"] + [f"_{p}_{n}" for n in specs for p in ("in", "off")]
-    return joined.drop(*helper)
+    values = {name: f"_in_{name}" for name in specs}
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: _AGG[op](values[name]).over(window) for name, (op, _) in specs.items()}
+
+    valued = df.withColumns({"_b": bucket} | {values[name]: expr for name, (_, expr) in specs.items()})
+    totals = valued.groupBy(*key, "_b").agg(*[_AGG[op](values[name]).alias(values[name]) for name, (op, _) in specs.items()])
+    earlier = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*key, "_b", F.lit(True).alias("_carried"), *[total.alias(values[name]) for name, total in over(earlier).items()])
+    rows = valued.withColumn("_carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)
+    # a carried row has no values to order by, so it comes first, also before rows that have none either
+    so_far = Window.partitionBy(*key, "_b").orderBy(*order, F.desc("_carried"))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    return rows.withColumns(over(so_far)).where(~F.col("_carried")).drop("_b", "_carried", *values.values())
 
 
 def seq_bucket(seq: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
