@@ -72,3 +72,9 @@ def test_fact_windows_split_hot_keys(spark, sf001, name):
     for line in fact:
         keys = re.search(r"\], \[([^\[\]]*)\], \[[^\[\]]*\]\s*$", line).group(1)
         assert "_b#" in keys, line
+
+
+def test_last_high_value_needs_two_running_values(spark, sf001):
+    # a running value reads its rows twice: once for the totals of the sub-ranges, once for the values
+    plan = sensors.run_sensor_last_high_value(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4

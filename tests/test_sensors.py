@@ -45,6 +45,17 @@ def test_sensor_report_matches_sql(spark, odd, case):
     assert_same_rows(spark_rows(build(readings)), duck_rows(duck(odd), sql))
 
 
+def test_last_high_value_expires_and_skips_missing_levels(spark):
+    rows = [
+        (0, "a", 0, 12, None), (1, "a", 60, None, 12), (2, "a", 100, 3, 12), (2, "a", 100, 3, 12), (3, "a", 161, 15, None), (4, "a", 170, 1, 15),
+        (5, "a", None, 2, 15), (6, "a", 900, 20, 15), (7, "a", 961, None, None), (8, "a", 962, 4, None), (0, None, 0, 30, None), (9, None, 9, 5, 30),
+    ]
+    readings = spark.createDataFrame([r[:4] for r in rows], "seq long, sensor_id string, ts long, vc int")
+    for bucket_rows in (2, 100):
+        found = s.last_high_value_report(readings, 60, 10, bucket_rows).collect()
+        assert sorted(map(str, map(tuple, found))) == sorted(str((seq, sensor, vc, stored)) for seq, sensor, _, vc, stored in rows)
+
+
 def test_lateness_splits_input_once(spark, odd):
     readings = load_table(spark, odd, "sensor_readings").select(*s.READING_COLUMNS)
     counts, late = s.allowed_lateness_report(readings)

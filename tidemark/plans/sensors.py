sensor_last_high_value: find the stored level with two running values instead of three

Symptom: The report numbered the spans between expiries with one running value and then looked for the last high level inside each span with another, so all readings were shuffled once more than needed and each pass recomputed the ones before it.
Evidence: Over 804,000 readings (0.01 GB) it wrote 66 MB and read 74 MB of shuffle data, scanned 2,412,000 rows and had 21 exchanges in its plan.
Fix: Each reading is marked with what it leaves behind (a high level, no level after an expiry, or no change), and the last such mark before a reading is its stored level; the numbering of spans is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 330 -> 220 s, shuffle 1.16 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 203 -> 201 MB; at 6 GB of input CPU 917 -> 517 s, shuffle 7.58 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 538 -> 638 MB; with hot keys, at 1 GB of input CPU 344 -> 205 s, shuffle 1.26 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 120 -> 201 MB.

@@ -197,17 +197,18 @@ def last_high_value_report(
     the state expires when a reading comes more than ``ttl`` seconds (of
     reading time) after the previous access.  Every reading accesses the
     state, so an expiry happens exactly where the gap to the previous
-    reading exceeds ``ttl``; the state then starts over (a new segment)."""
+    reading exceeds ``ttl``.  A reading thus leaves a high level, no level
+    (after an expiry), or the state as it was, and the last reading that
+    changed the state tells what the next one finds."""
     bucket = seq_bucket("seq", bucket_rows)
     prev = F.struct(F.col("seq").alias("seq"), F.col("ts").alias("ts"))
     stepped = running(readings, ["sensor_id"], ["seq"], {"prev": ("max", prev)}, bucket, inclusive=False)
-    expired = F.when(F.col("ts") - F.col("prev.ts") > ttl, F.lit(1)).otherwise(F.lit(0))
-    segmented = running(
-        stepped.withColumn("_expired", expired), ["sensor_id"], ["seq"], {"segment": ("sum", F.col("_expired"))}, bucket
-    )
-    high = F.when(F.col("vc") > limit, F.struct(F.col("seq").alias("seq"), F.col("vc").alias("vc")))
-    stored = running(segmented, ["sensor_id", "segment"], ["seq"], {"stored": ("max", high)}, bucket, inclusive=False)
-    return stored.select("seq", "sensor_id", "vc", F.col("stored.vc").alias("stored_vc"))
+    expired = F.coalesce(F.col("ts") - F.col("prev.ts") > ttl, F.lit(False))
+    timed = stepped.select("seq", "sensor_id", "vc", expired.alias("expired"))
+    high = F.col("vc") > limit
+    left = F.when(high | F.col("expired"), F.struct(F.col("seq").alias("seq"), F.when(high, F.col("vc")).alias("vc")))
+    stored = running(timed, ["sensor_id"], ["seq"], {"stored": ("max", left)}, bucket, inclusive=False)
+    return stored.select("seq", "sensor_id", "vc", F.when(~F.col("expired"), F.col("stored.vc")).alias("stored_vc"))
 
 
 def threshold_alert_report(readings: DataFrame, limit: int = 10) -> tuple[DataFrame, DataFrame]:
