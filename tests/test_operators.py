@@ -171,3 +171,17 @@ def test_interval_join_with_late_outputs(spark):
     # pairs hold the left columns (arr, k, lt) then the right ones (arr, rt)
     named = pairs.toDF("l_arr", "k", "lt", "r_arr", "rt")
     assert {(x["l_arr"], x["r_arr"]) for x in named.collect()} == want
+
+
+def test_interval_join_with_late_marks_its_inputs_once(spark):
+    from tidemark.operators.joins import interval_join_with_late
+
+    # both sides arrive together at 2, where only the times that came before count; a row without arrival is never late
+    l = spark.createDataFrame([(0, 1, _ts(10)), (2, 1, _ts(100)), (None, None, _ts(1)), (5, 1, None)], "arr long, k long, lt timestamp")
+    r = spark.createDataFrame([(1, 1, _ts(12)), (2, 1, _ts(8)), (2, 1, _ts(8)), (3, 1, _ts(8))], "arr long, k long, rt timestamp")
+    pairs, late_l, late_r = interval_join_with_late(l, r, "k", "lt", "rt", -2, 2, "arr", 3, bucket_rows=2)
+    assert Counter((x[0], x[3]) for x in pairs.toDF("l_arr", "k", "lt", "r_arr", "rt").collect()) == Counter([(0, 1), (0, 2), (0, 2)])
+    assert late_l.collect() == [] and [x["arr"] for x in late_r.collect()] == [3]
+    # late rows are read from the stored copy, without another shuffle of the inputs
+    for late in (late_l, late_r):
+        assert "Exchange" not in late._jdf.queryExecution().executedPlan().toString()

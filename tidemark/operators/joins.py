ad_order_interval_join_late: mark clicks and orders in one pass and store them for all three outputs

Symptom: The pairs, the late clicks and the late orders each read, de-duplicated and decoded the topic again, several times over, to join every click and order with the watermark at its arrival.
Evidence: Over 0.02 GB of topic records the report wrote 397 MB and read 634 MB of shuffle data, with 46 exchanges in its plan and 2750 JVM seconds per GB.
Fix: Clicks and orders go through the watermark's running maximum as one table, so no join brings the watermark back to them; the marked rows are stored once as Parquet, and all three outputs are read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1133 -> 479 s, shuffle 4.14 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.49 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 4927 -> 1607 s, shuffle 24.54 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.13 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 587 -> 436 MB; with hot keys, at 1 GB of input CPU 1019 -> 463 s, shuffle 4.14 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.49 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -8,9 +8,11 @@ sort-merge join and spreads a hot key over its buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import run_folder
+
 
 def _bucket(t: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(t) / F.lit(seconds * 1_000_000))
@@ -111,29 +113,33 @@ def interval_join_with_late(
     time is below it is late: it skips the join and is returned in its
     side's late output.  Returns (pairs of on-time rows, late left rows, late
     right rows).
+
+    Both inputs are read and marked once, when this is called; the marked rows
+    are stored below the shared folder, and all three results read them there.
     """
     from tidemark.operators.running import running, seq_bucket
 
-    def secs(c: str) -> Column:
-        return F.unix_micros(F.col(c)) / 1_000_000
-
-    l_t = left.select(F.col(arrival).alias("_a"), secs(left_time).alias("_lt"), F.lit(None).cast("double").alias("_rt"))
-    r_t = right.select(F.col(arrival).alias("_a"), F.lit(None).cast("double").alias("_lt"), secs(right_time).alias("_rt"))
-    marks = running(
-        l_t.unionByName(r_t),
-        [],
-        ["_a"],
-        {"_ml": ("max", F.col("_lt")), "_mr": ("max", F.col("_rt"))},
-        seq_bucket("_a", bucket_rows) if bucket is None else bucket,
-        inclusive=False,
-    ).select("_a", F.when(F.col("_ml").isNotNull() & F.col("_mr").isNotNull(), F.least("_ml", "_mr") - delay_s).alias("_wm"))
-    marks = marks.groupBy("_a").agg(F.min("_wm").alias("_wm"))
-
-    def tag(df: DataFrame, t: str) -> DataFrame:
-        m = df.join(marks, df[arrival] == marks["_a"], "left").drop("_a")
-        late = F.coalesce(secs(t) < F.col("_wm"), F.lit(False))
-        return m.withColumn("_late", late).drop("_wm")
-
-    lt, rt = tag(left, left_time), tag(right, right_time)
-    pairs = interval_join(lt.where(~F.col("_late")).drop("_late"), rt.where(~F.col("_late")).drop("_late"), key, left_time, right_time, lower_s, upper_s)
-    return pairs, lt.where("_late").drop("_late"), rt.where("_late").drop("_late")
+    def arriving(rows: DataFrame, side: str, time: str) -> DataFrame:
+        carried = F.struct(*[c for c in rows.columns if c != arrival])
+        return rows.select(F.col(arrival).alias("_a"), (F.unix_micros(F.col(time)) / 1_000_000).alias(f"{side}_time"), carried.alias(side))
+
+    rows = arriving(left, "_left", left_time).unionByName(arriving(right, "_right", right_time), allowMissingColumns=True)
+    rows = rows.withColumn("_range", seq_bucket("_a", bucket_rows) if bucket is None else bucket)
+    largest = {"_left_max": ("max", F.col("_left_time")), "_right_max": ("max", F.col("_right_time"))}
+    seen = running(rows, [], ["_a"], largest, "_range", inclusive=False)
+    mark = F.when(F.col("_left_max").isNotNull() & F.col("_right_max").isNotNull(), F.least("_left_max", "_right_max") - delay_s)
+    # rows that arrive together have the watermark of the first of them
+    together = Window.partitionBy("_range").orderBy("_a").rangeBetween(Window.currentRow, Window.currentRow)
+    late = F.col("_a").isNotNull() & (F.coalesce("_left_time", "_right_time") < F.min(mark).over(together))
+    marked = seen.select("_a", "_left", "_right", F.coalesce(late, F.lit(False)).alias("_late"))
+    folder = run_folder(left.sparkSession, "interval_join")
+    marked.write.parquet(folder)
+    stored = left.sparkSession.read.schema(marked.schema).parquet(folder)
+
+    def of(side: str, columns: list[str], late: bool) -> DataFrame:
+        kept = stored.where(F.col(side).isNotNull() & (F.col("_late") == late))
+        return kept.select(*[F.col("_a" if c == arrival else f"{side}.`{c}`").alias(c) for c in columns])
+
+    on_time = of("_left", left.columns, False), of("_right", right.columns, False)
+    pairs = interval_join(*on_time, key, left_time, right_time, lower_s, upper_s)
+    return pairs, of("_left", left.columns, True), of("_right", right.columns, True)

@@ -32,7 +32,7 @@ def running(
     key: Sequence[str],
     order: Sequence[str],
     specs: dict[str, tuple[str, Column]],
-    bucket: Column,
+    bucket: Column | str,
     inclusive: bool = True,
 ) -> DataFrame:
     """Add one running column per ``specs`` entry ``name: (op, expr)``.
@@ -41,24 +41,28 @@ def running(
     SQL aggregates).  The value covers the rows of the same ``key`` that come
     before the current row in ``order`` (and the row itself when
     ``inclusive``).  ``bucket`` must be monotone in ``order``; rows tied in
-    ``order`` must fall into the same bucket.  ``key`` may be empty for a
-    global running value; the sub-ranges still run in parallel.
+    ``order`` must fall into the same bucket.  It may also name a column of
+    ``df``; the result is then dealt and sorted by ``key``, that column and
+    ``order``, which a window over the same columns makes use of.  ``key`` may
+    be empty for a global running value; the sub-ranges still run in parallel.
     """
     key = list(key)
     values = {name: f"_in_{name}" for name in specs}
+    part = bucket if isinstance(bucket, str) else "_b"
 
     def over(window: WindowSpec) -> dict[str, Column]:
         return {name: _AGG[op](values[name]).over(window) for name, (op, _) in specs.items()}
 
-    valued = df.withColumns({"_b": bucket} | {values[name]: expr for name, (_, expr) in specs.items()})
-    totals = valued.groupBy(*key, "_b").agg(*[_AGG[op](values[name]).alias(values[name]) for name, (op, _) in specs.items()])
-    earlier = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*key, "_b", F.lit(True).alias("_carried"), *[total.alias(values[name]) for name, total in over(earlier).items()])
+    ranged = df if isinstance(bucket, str) else df.withColumn(part, bucket)
+    valued = ranged.withColumns({values[name]: expr for name, (_, expr) in specs.items()})
+    totals = valued.groupBy(*key, part).agg(*[_AGG[op](values[name]).alias(values[name]) for name, (op, _) in specs.items()])
+    earlier = Window.partitionBy(*key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*key, part, F.lit(True).alias("_carried"), *[total.alias(values[name]) for name, total in over(earlier).items()])
     rows = valued.withColumn("_carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)
     # a carried row has no values to order by, so it comes first, also before rows that have none either
-    so_far = Window.partitionBy(*key, "_b").orderBy(*order, F.desc("_carried"))
+    so_far = Window.partitionBy(*key, part).orderBy(*order, F.desc("_carried"))
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    return rows.withColumns(over(so_far)).where(~F.col("_carried")).drop("_b", "_carried", *values.values())
+    return rows.withColumns(over(so_far)).where(~F.col("_carried")).drop(*({part} - set(df.columns)), "_carried", *values.values())
 
 
 def seq_bucket(seq: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
