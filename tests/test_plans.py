@@ -78,3 +78,10 @@ def test_last_high_value_needs_two_running_values(spark, sf001):
     # a running value reads its rows twice: once for the totals of the sub-ranges, once for the values
     plan = sensors.run_sensor_last_high_value(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 4
+
+
+@pytest.mark.parametrize("run", [sensors.run_sensor_count_window, sensors.run_sensor_deadline_timer])
+def test_running_values_of_all_readings_are_not_broadcast(spark, sf001, run):
+    plan = run(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if re.search(r"Join \[.*first_(seq|n)#", line)]
+    assert joins and not any("BroadcastHashJoin" in line for line in joins)

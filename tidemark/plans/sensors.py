sensor_deadline_timer, sensor_count_window: never broadcast tables with a row per reading

Symptom: Since running values no longer join their rows (changed for sensor_last_high_value), Spark takes their result for small and broadcasts it in the joins of these two reports, although it has a row for each reading.
Evidence: Over 804,000 readings on one machine, a task's peak memory went from 102 to 283 MB in sensor_deadline_timer and from 76 to 210 MB in sensor_count_window.
Fix: The joins by arrival number name their method, so a table as large as the readings is shuffled; the deadline timer takes both of its running maxima from one running value instead of two.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 330 -> 220 s, shuffle 1.16 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 203 -> 201 MB; at 6 GB of input CPU 917 -> 517 s, shuffle 7.58 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 538 -> 638 MB; with hot keys, at 1 GB of input CPU 344 -> 205 s, shuffle 1.26 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 120 -> 201 MB.

@@ -273,9 +273,11 @@ def deadline_timer_report(
     an hourly bucket join plus the first record of any later hour.
     """
     bucket = seq_bucket("seq", bucket_rows)
-    with_max = running(readings, [], ["seq"], {"runmax": ("max", F.col("ts"))}, bucket)
+    prev = running(readings, [], ["seq"], {"before": ("max", F.col("ts"))}, bucket, inclusive=False)
+    with_max = prev.select(F.col("seq").alias("first_seq"), F.greatest("before", "ts").alias("runmax"))
     firsts = first_readings(readings)
-    deadlines = firsts.join(with_max.select(F.col("seq").alias("first_seq"), "runmax"), "first_seq").select(
+    # looked up among the sensors, which are fewer than the running maxima of all readings
+    deadlines = firsts.hint("shuffle_hash").join(with_max, "first_seq").select(
         "sensor_id", "first_seq", (F.col("first_ts") + after).alias("deadline_s"), "runmax"
     )
     fired_at_start = deadlines.where(F.col("runmax") - delay > F.col("deadline_s")).select(
@@ -285,7 +287,6 @@ def deadline_timer_report(
         "sensor_id", "deadline_s", (F.col("deadline_s") + delay).alias("x")
     )
     pending = pending.withColumn("_h", F.floor(F.col("x") / F.lit(HOUR)))
-    prev = running(readings, [], ["seq"], {"before": ("max", F.col("ts"))}, bucket, inclusive=False)
     records = prev.where(F.col("before").isNull() | (F.col("ts") > F.col("before"))).select(
         "seq", "ts", F.floor(F.col("ts") / F.lit(HOUR)).alias("_h")
     )
@@ -448,7 +449,8 @@ def count_window_report(readings: DataFrame, size: int = 5, step: int = 2, bucke
     before = numbered.select(
         F.col("sensor_id"), (F.col("n") + size).alias("n"), F.col("s").alias("s0"), F.col("c").alias("c0")
     )
-    joined = fire.join(starts, ["sensor_id", "first_n"]).join(before, ["sensor_id", "n"], "left")
+    # both sides have as many rows as there are readings, so neither is to be broadcast
+    joined = fire.join(starts.hint("merge"), ["sensor_id", "first_n"]).join(before.hint("merge"), ["sensor_id", "n"], "left")
     s0 = F.coalesce("s0", F.lit(0))
     c0 = F.coalesce("c0", F.lit(0))
     return joined.select(
